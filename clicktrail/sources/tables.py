@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicktrail.functions.schema import EVENT_SCHEMA, validate_events
+from clicktrail.functions.schema import EVENT_COLUMNS, SchemaMismatchError, validate_events
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,20 +27,22 @@ def read_events_csv(
     spark: SparkSession,
     path: str,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Load comma-separated event files that have a header line.
 
-    The schema is explicit, so ids such as ``007`` stay strings; the header
-    is checked against it (``enforceSchema=False``), so files with reordered
-    columns are read by name instead of being silently mislabelled.
-    ``mode="FAILFAST"`` raises on a malformed line instead of NULLing it.
+    Every field is read as text (no type inference, so ids such as ``007``
+    stay strings) and columns are taken by header name, so files whose
+    header orders the columns differently, or adds columns, load correctly.
+    ``eventTime`` is parsed with ``timestamp_format`` in the session time
+    zone; a value that does not parse becomes NULL.
     """
-    return (
-        spark.read.schema(EVENT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("timestampFormat", timestamp_format)
-        .option("mode", mode)
-        .csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [c for c in EVENT_COLUMNS if c not in raw.columns]
+    if missing:
+        raise SchemaMismatchError(f"CSV header lacks event columns: {missing}")
+    return raw.select(
+        *[
+            F.try_to_timestamp(F.col(c), F.lit(timestamp_format)).alias(c) if c == "eventTime" else F.col(c)
+            for c in EVENT_COLUMNS
+        ]
     )
