@@ -86,12 +86,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, on, how: str = "inner") ->
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def _ordinals_of_timed_ticks(ticks: DataFrame, gap_units: int, slice_units: int, keys) -> DataFrame:
-    """Add ``ordinal`` to ticks of pairs with non-NULL keys and non-NULL ticks.
+def _ordinals_of_ticks(ticks: DataFrame, gap_units: int, slice_units: int, keys) -> DataFrame:
+    """Add ``ordinal`` to distinct (keys, tick) rows.
 
     Two passes: runs inside each time slice, then runs stitched across
     slices. Within a slice consecutive pieces are already more than the
     timeout apart, so only a slice's first piece can join an earlier one.
+    A NULL tick forms a piece of its own that sorts first and never opens a
+    session, so rows without a time fall into session 0. All rows take one
+    plan (no per-case branches), so Spark can reuse its shuffles when the
+    result is referenced twice.
     """
     upto_here = Window.unboundedPreceding, Window.currentRow
     w_slice = Window.partitionBy(*keys, "__slice").orderBy("__tick")
@@ -106,7 +110,7 @@ def _ordinals_of_timed_ticks(ticks: DataFrame, gap_units: int, slice_units: int,
     pieces = t.groupBy(*keys, "__slice", "__local").agg(
         F.min("__tick").alias("__t0"), F.max("__tick").alias("__t1")
     )
-    w_pair = Window.partitionBy(*keys).orderBy("__t0")
+    w_pair = Window.partitionBy(*keys).orderBy(F.col("__t0").asc_nulls_first())
     pieces = (
         pieces.withColumn(
             "__brk", F.coalesce((F.col("__t0") - F.lag("__t1").over(w_pair) > gap_units).cast("long"), F.lit(0))
@@ -114,7 +118,10 @@ def _ordinals_of_timed_ticks(ticks: DataFrame, gap_units: int, slice_units: int,
         .withColumn("ordinal", F.sum("__brk").over(w_pair.rowsBetween(*upto_here)))
         .select(*keys, "__slice", "__local", "ordinal")
     )
-    return t.join(pieces, [*keys, "__slice", "__local"]).drop("__slice", "__local", "__brk")
+    labelled = null_safe_join(t, pieces, [*keys, "__slice", "__local"])
+    return labelled.withColumn(
+        "ordinal", F.when(_any_null(keys), F.lit(None).cast("long")).otherwise(F.col("ordinal"))
+    ).drop("__slice", "__local", "__brk")
 
 
 def session_ticks(
@@ -131,7 +138,6 @@ def session_ticks(
     and ``ordinal`` (0 for rows without a time, NULL for NULL-key pairs).
     """
     units = _UNITS_PER_SECOND[precision]
-    key_null = _any_null(keys)
     ticks = (
         events.select(*keys, "eventTime")
         .withColumn("__tick", _tick_of(precision))
@@ -142,11 +148,7 @@ def session_ticks(
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    timed = ticks.filter(~key_null & F.col("__tick").isNotNull())
-    untimed = ticks.filter(~key_null & F.col("__tick").isNull()).withColumn("ordinal", F.lit(0).cast("long"))
-    null_keys = ticks.filter(key_null).withColumn("ordinal", F.lit(None).cast("long"))
-    labelled = _ordinals_of_timed_ticks(timed, gap_seconds * units, slice_seconds * units, keys)
-    return labelled.unionByName(untimed).unionByName(null_keys)
+    return _ordinals_of_ticks(ticks, gap_seconds * units, slice_seconds * units, keys)
 
 
 def sessions_of_ticks(ticks: DataFrame, keys=KEYS) -> DataFrame:
