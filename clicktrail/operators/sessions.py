@@ -86,82 +86,176 @@ def null_safe_join(left: DataFrame, right: DataFrame, on, how: str = "inner") ->
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def _ordinals_of_ticks(ticks: DataFrame, gap_units: int, slice_units: int, keys) -> DataFrame:
-    """Add ``ordinal`` to distinct (keys, tick) rows.
-
-    Two passes: runs inside each time slice, then runs stitched across
-    slices. Within a slice consecutive pieces are already more than the
-    timeout apart, so only a slice's first piece can join an earlier one.
-    A NULL tick forms a piece of its own that sorts first and never opens a
-    session, so rows without a time fall into session 0. All rows take one
-    plan (no per-case branches), so Spark can reuse its shuffles when the
-    result is referenced twice.
+# A tick key for rows without a time; floored epoch units never reach it.
+_NO_TICK = -(2**63)
+
+
+def _surrogates(keys):
+    """Non-NULL stand-ins for the keys: (value or '', value is NULL) per key.
+
+    Windows and joins partition on these plain columns, so a join on them
+    reuses the partitioning a window already made, and NULL keys still form
+    groups of their own. Every key column of the plan is provably non-NULL,
+    so the optimizer infers no extra filters and the repeated subplans stay
+    identical, which lets Spark reuse their shuffles.
     """
-    upto_here = Window.unboundedPreceding, Window.currentRow
-    w_slice = Window.partitionBy(*keys, "__slice").orderBy("__tick")
-    t = (
-        ticks.withColumn("__slice", F.floor(F.col("__tick") / F.lit(slice_units)))
-        .withColumn(
-            "__brk",
-            F.coalesce((F.col("__tick") - F.lag("__tick").over(w_slice) > gap_units).cast("long"), F.lit(0)),
+    cols = []
+    for k in keys:
+        cols.append(F.coalesce(F.col(k), F.lit("")).alias(f"__k_{k}"))
+        cols.append(F.col(k).isNull().alias(f"__n_{k}"))
+    return cols
+
+
+def _surrogate_names(keys):
+    return [n for k in keys for n in (f"__k_{k}", f"__n_{k}")]
+
+
+def _keys_back(keys):
+    """The original key columns, rebuilt from their surrogates."""
+    return [F.when(F.col(f"__n_{k}"), F.lit(None).cast("string")).otherwise(F.col(f"__k_{k}")).alias(k) for k in keys]
+
+
+def _with_tick(df: DataFrame, precision: str, keys) -> DataFrame:
+    tick = _tick_of(precision)
+    return df.select("*", *_surrogates(keys), F.coalesce(tick, F.lit(_NO_TICK)).alias("__tk"))
+
+
+class _Sessionized:
+    """Ticks and pieces of one sessionization; see the module docstring.
+
+    ``ticks``: one row per distinct (pair, tick) with ``__slice`` and
+    ``__local`` (run number inside the slice), partitioned by (pair, slice).
+    ``pieces``: one row per run inside a slice, with its session ``ordinal``,
+    its bounds and its row count.
+    """
+
+    def __init__(self, events: DataFrame, gap_seconds: int, precision: str, slice_seconds: int, keys):
+        units = _UNITS_PER_SECOND[precision]
+        gap = gap_seconds * units
+        self.keys = tuple(keys)
+        sur = _surrogate_names(keys)
+        self.sur = sur
+        key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in keys])
+        ticks = (
+            _with_tick(events.select(*keys, "eventTime"), precision, keys)
+            .groupBy(*sur, "__tk")
+            .agg(
+                F.min("eventTime").alias("firstTime"),
+                F.max("eventTime").alias("lastTime"),
+                F.count(F.lit(1)).alias("rows"),
+            )
         )
-        .withColumn("__local", F.sum("__brk").over(w_slice.rowsBetween(*upto_here)))
-    )
-    pieces = t.groupBy(*keys, "__slice", "__local").agg(
-        F.min("__tick").alias("__t0"), F.max("__tick").alias("__t1")
-    )
-    w_pair = Window.partitionBy(*keys).orderBy(F.col("__t0").asc_nulls_first())
-    pieces = (
-        pieces.withColumn(
-            "__brk", F.coalesce((F.col("__t0") - F.lag("__t1").over(w_pair) > gap_units).cast("long"), F.lit(0))
+        timed = F.col("__tk") != F.lit(_NO_TICK)
+        slice_units = slice_seconds * units
+        slice_of = F.when(timed, F.floor(F.col("__tk") / F.lit(slice_units))).otherwise(F.lit(_NO_TICK))
+        w_slice = Window.partitionBy(*sur, "__slice").orderBy("__tk")
+        upto_here = (Window.unboundedPreceding, Window.currentRow)
+        real_tk = F.when(timed, F.col("__tk"))
+        gap_break = real_tk - F.lag(real_tk).over(w_slice) > gap
+        # A NULL-key pair never breaks: it is one session.
+        t = (
+            ticks.withColumn("__slice", F.coalesce(slice_of.cast("long"), F.lit(_NO_TICK)))
+            .withColumn("__brk", F.when(key_null, F.lit(0)).otherwise(F.coalesce(gap_break.cast("long"), F.lit(0))))
+            .withColumn("__local", F.coalesce(F.sum("__brk").over(w_slice.rowsBetween(*upto_here)), F.lit(0)))
+        )
+        pieces = t.groupBy(*sur, "__slice", "__local").agg(
+            F.min("__tk").alias("__t0"),
+            F.max("__tk").alias("__t1"),
+            F.min("firstTime").alias("__first"),
+            F.max("lastTime").alias("__last"),
+            F.sum("rows").alias("__rows"),
+        )
+        w_pair = Window.partitionBy(*sur).orderBy("__t0")
+        real_t1 = F.when(F.col("__t1") != F.lit(_NO_TICK), F.col("__t1"))
+        stitch = F.col("__t0") - F.lag(real_t1).over(w_pair) > gap
+        pieces = pieces.withColumn(
+            "__brk",
+            F.when(key_null | (F.col("__t0") == F.lit(_NO_TICK)), F.lit(0)).otherwise(
+                F.coalesce(stitch.cast("long"), F.lit(0))
+            ),
+        ).withColumn("__ord", F.coalesce(F.sum("__brk").over(w_pair.rowsBetween(*upto_here)), F.lit(0)))
+        self.ticks = t.drop("__brk")
+        self.pieces = pieces.drop("__brk")
+
+    def sessions(self) -> DataFrame:
+        """One row per session; ``ordinal`` is NULL for NULL-key pairs."""
+        keys = self.keys
+        return (
+            self.pieces.groupBy(*self.sur, "__ord")
+            .agg(
+                F.min("__first").alias("sessionStartTime"),
+                F.max("__last").alias("sessionEndTime"),
+                F.sum("__rows").alias("eventCount"),
+            )
+            .select("*", *_keys_back(keys))
+            .withColumn("ordinal", F.when(_any_null(keys), F.lit(None).cast("long")).otherwise(F.col("__ord")))
+            .withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime"))
         )
-        .withColumn("ordinal", F.sum("__brk").over(w_pair.rowsBetween(*upto_here)))
-        .select(*keys, "__slice", "__local", "ordinal")
-    )
-    labelled = null_safe_join(t, pieces, [*keys, "__slice", "__local"])
-    return labelled.withColumn(
-        "ordinal", F.when(_any_null(keys), F.lit(None).cast("long")).otherwise(F.col("ordinal"))
-    ).drop("__slice", "__local", "__brk")
-
 
-def session_ticks(
+    def tick_labels(self, bounds: bool) -> DataFrame:
+        """(surrogates, ``__tk``) -> ``ordinal`` [and session bounds] for every tick.
+
+        Only per-slice rows move: each slice learns the ordinal of its first
+        run and the bounds of the sessions its first and last runs belong to
+        (the only runs a session can share with other slices). Runs in
+        between are whole sessions, bounded by a window inside the slice.
+        """
+        sur = self.sur
+        pieces = self.pieces
+        if bounds:
+            # Runs of one session lie in one pair's partition already.
+            w_session = Window.partitionBy(*sur, "__ord")
+            pieces = pieces.withColumn("sessionStartTime", F.min("__first").over(w_session)).withColumn(
+                "sessionEndTime", F.max("__last").over(w_session)
+            )
+            info = F.struct("__ord", "sessionStartTime", "sessionEndTime")
+        else:
+            info = F.struct("__ord")
+        per_slice = pieces.groupBy(*sur, "__slice").agg(
+            F.min_by(info, "__local").alias("__head"),
+            F.max_by(info, "__local").alias("__tail"),
+            F.max("__local").alias("__lastLocal"),
+        )
+        t = self.ticks
+        if bounds:
+            w_run = Window.partitionBy(*sur, "__slice", "__local")
+            t = t.withColumn("__runStart", F.min("firstTime").over(w_run)).withColumn(
+                "__runEnd", F.max("lastTime").over(w_run)
+            )
+        j = t.join(per_slice, [*sur, "__slice"])
+        ordinal = F.col("__head.__ord") + F.col("__local")
+        key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in self.keys])
+        cols = [*sur, "__tk", F.when(key_null, F.lit(None).cast("long")).otherwise(ordinal).alias("ordinal")]
+        if bounds:
+            head = F.col("__local") == 0
+            tail = F.col("__local") == F.col("__lastLocal")
+            for name, short in (("sessionStartTime", "__runStart"), ("sessionEndTime", "__runEnd")):
+                cols.append(
+                    F.when(head, F.col(f"__head.{name}"))
+                    .when(tail, F.col(f"__tail.{name}"))
+                    .otherwise(F.col(short))
+                    .alias(name)
+                )
+        return j.select(*cols)
+
+
+def session_table(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     precision: str = "s",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     keys=KEYS,
 ) -> DataFrame:
-    """One row per distinct (keys, tick) with its session ordinal.
-
-    Columns: the keys, ``__tick`` (floored epoch units, NULL without a time),
-    ``firstTime``, ``lastTime`` (least / greatest time in the tick), ``rows``
-    and ``ordinal`` (0 for rows without a time, NULL for NULL-key pairs).
-    """
-    units = _UNITS_PER_SECOND[precision]
-    ticks = (
-        events.select(*keys, "eventTime")
-        .withColumn("__tick", _tick_of(precision))
-        .groupBy(*keys, "__tick")
-        .agg(
-            F.min("eventTime").alias("firstTime"),
-            F.max("eventTime").alias("lastTime"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
-    return _ordinals_of_ticks(ticks, gap_seconds * units, slice_seconds * units, keys)
+    """One row per session of ``events``, keyed by ``keys`` (no validation)."""
+    s = _Sessionized(events, gap_seconds, precision, slice_seconds, keys).sessions()
+    return s.select(*keys, "ordinal", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount")
 
 
-def sessions_of_ticks(ticks: DataFrame, keys=KEYS) -> DataFrame:
-    """Aggregate labelled ticks to one row per session."""
-    return (
-        ticks.groupBy(*keys, "ordinal")
-        .agg(
-            F.min("firstTime").alias("sessionStartTime"),
-            F.max("lastTime").alias("sessionEndTime"),
-            F.sum("rows").alias("eventCount"),
-        )
-        .withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime"))
-    )
+def _label_rows(events: DataFrame, gap_seconds, precision, slice_seconds, keys, bounds: bool) -> DataFrame:
+    sz = _Sessionized(events, gap_seconds, precision, slice_seconds, keys)
+    labels = sz.tick_labels(bounds)
+    rows = _with_tick(events, precision, keys)
+    return rows.join(labels, [*sz.sur, "__tk"]).drop(*sz.sur, "__tk")
 
 
 def assign_session_ordinals(
@@ -172,9 +266,7 @@ def assign_session_ordinals(
     keys=KEYS,
 ) -> DataFrame:
     """Every event with its session ``ordinal`` (row count unchanged)."""
-    ticks = session_ticks(events, gap_seconds, precision, slice_seconds, keys)
-    rows = events.withColumn("__tick", _tick_of(precision))
-    return null_safe_join(rows, ticks.select(*keys, "__tick", "ordinal"), [*keys, "__tick"]).drop("__tick")
+    return _label_rows(events, gap_seconds, precision, slice_seconds, keys, bounds=False)
 
 
 def assign_session_ids(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -193,17 +285,11 @@ def summarize_sessions(
 
     Columns: category, userId, ordinal, sessionStartTime, sessionEndTime,
     sessionDuration, eventCount. Repeated rows count in eventCount each time.
+    Only the tick aggregation and one window shuffle touch data of event
+    size; everything after works on runs of ticks.
     """
     validate_events(events)
-    ticks = session_ticks(events, gap_seconds, "s", slice_seconds)
-    return sessions_of_ticks(ticks).select(*SESSION_TABLE_COLUMNS)
-
-
-def _label_events(events: DataFrame, ticks: DataFrame, precision: str, keys=KEYS) -> DataFrame:
-    sessions = sessions_of_ticks(ticks, keys).select(*keys, "ordinal", "sessionStartTime", "sessionEndTime")
-    labels = null_safe_join(ticks.select(*keys, "__tick", "ordinal"), sessions, [*keys, "ordinal"])
-    rows = events.withColumn("__tick", _tick_of(precision))
-    return null_safe_join(rows, labels, [*keys, "__tick"]).drop("__tick")
+    return session_table(events, gap_seconds, "s", slice_seconds).select(*SESSION_TABLE_COLUMNS)
 
 
 def enrich_with_sessions(
@@ -218,8 +304,7 @@ def enrich_with_sessions(
     the whole pair.
     """
     validate_events(events, reserved=SESSION_COLUMNS)
-    ticks = session_ticks(events, gap_seconds, "s", slice_seconds)
-    out = _label_events(events, ticks, "s")
+    out = _label_rows(events, gap_seconds, "s", slice_seconds, KEYS, bounds=True)
     return out.select(
         *events.columns,
         session_id("ordinal").alias("sessionId"),
@@ -240,8 +325,7 @@ def enrich_with_sessions_ms(
     """
     validate_events(events, reserved=SESSION_COLUMNS)
     clean = events.dropna(subset=["userId", "category", "eventTime"])
-    ticks = session_ticks(clean, gap_seconds, "ms", slice_seconds)
-    out = _label_events(clean, ticks, "ms")
+    out = _label_rows(clean, gap_seconds, "ms", slice_seconds, KEYS, bounds=True)
     return out.select(
         *events.columns,
         session_id("ordinal").alias("sessionId"),
@@ -262,12 +346,9 @@ def session_index_entries(
     This flat form is what :func:`lookup_sessions` joins against.
     """
     validate_events(events)
-    clean = events.dropna(subset=["userId", "category", "eventTime"])
-    ticks = session_ticks(clean, gap_seconds, "ms", slice_seconds)
-    times = clean.select(*KEYS, "eventTime").distinct().withColumn("__tick", epoch_millis("eventTime"))
-    return times.join(ticks.select(*KEYS, "__tick", "ordinal"), [*KEYS, "__tick"]).select(
-        "category", "userId", "eventTime", F.col("ordinal").cast("string").alias("sessionId")
-    )
+    clean = events.dropna(subset=["userId", "category", "eventTime"]).select(*KEYS, "eventTime").distinct()
+    labelled = assign_session_ordinals(clean, gap_seconds, "ms", slice_seconds)
+    return labelled.select("category", "userId", "eventTime", F.col("ordinal").cast("string").alias("sessionId"))
 
 
 def session_index(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -351,19 +432,22 @@ def cross_category_sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SE
     validate_events(events)
     clean = events.dropna(subset=["userId", "eventTime"])
     keys = ("userId",)
-    ticks = session_ticks(clean, gap_seconds, "s", keys=keys)
-    sessions = sessions_of_ticks(ticks, keys)
-    cats = (
-        clean.select("userId", "category", epoch_seconds("eventTime").alias("__tick"))
-        .dropna(subset=["category"])
+    sz = _Sessionized(clean, gap_seconds, "s", DEFAULT_SLICE_SECONDS, keys)
+    sessions = sz.sessions()
+    labels = sz.tick_labels(bounds=False).select(*sz.sur, "__tk", "ordinal")
+    seen = (
+        _with_tick(clean.select("userId", "category", "eventTime").dropna(subset=["category"]), "s", keys)
+        .select(*sz.sur, "__tk", "category")
         .distinct()
-        .join(ticks.select("userId", "__tick", "ordinal"), ["userId", "__tick"])
-        .groupBy("userId", "ordinal")
+    )
+    cats = (
+        seen.join(labels, [*sz.sur, "__tk"])
+        .groupBy(*sz.sur, "ordinal")
         .agg(F.sort_array(F.collect_set("category")).alias("categories"))
     )
+    sessions = sessions.join(cats, [*sz.sur, "ordinal"], "left")
     return (
-        sessions.join(cats, ["userId", "ordinal"], "left")
-        .select(
+        sessions.select(
             "userId",
             "ordinal",
             "sessionStartTime",
