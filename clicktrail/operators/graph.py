@@ -48,21 +48,27 @@ def product_transition_rank(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     damping: float = 0.85,
-    max_iterations: int = 100,
-    tolerance: float = 1e-12,
+    max_iterations: int = 200,
+    tolerance: float = 1e-5,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """PageRank of products in the graph of within-session product moves.
 
-    Edge weight u -> v is the number of moves from u to v in any category.
-    A product without out-edges spreads its score evenly over all products.
-    Each iteration is one join of the edge table with the current scores and
-    one aggregation per target; scores are checkpointed to the session's
-    checkpoint folder every iteration, which cuts the lineage. Columns:
-    product, score (scores sum to 1).
+    Edge weight u -> v is the number of moves from u to v in any category. A
+    product without out-edges spreads its score evenly over all products.
+    One iteration is a join of the scores with the out-edges and one
+    aggregation per target; the mass of products without out-edges is a
+    single number summed per iteration. Scores are
+    persisted every iteration and checkpointed to the session's checkpoint
+    folder every ``checkpoint_every`` iterations, which cuts the lineage.
+    Iteration stops once no score moves by more than ``tolerance`` of its
+    value. Columns: product, score (scores sum to 1).
     """
+    from pyspark import StorageLevel
+
     validate_events(events)
     spark = events.sparkSession
-    nodes = events.filter(F.col("product").isNotNull()).select("product").distinct()
+    nodes = events.filter(F.col("product").isNotNull()).select("product").distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product string, score double")
@@ -71,33 +77,42 @@ def product_transition_rank(
     out = edges.groupBy("fromProduct").agg(F.sum("w").alias("out"))
     edges = (
         edges.join(out, "fromProduct")
-        .select(F.col("fromProduct").alias("src"), F.col("toProduct").alias("dst"), (F.col("w") / F.col("out")).alias("share"))
+        .select(F.col("fromProduct").alias("product"), F.col("toProduct").alias("dst"), (F.col("w") / F.col("out")).alias("share"))
         .checkpoint()
     )
-    sinks = nodes.join(out.select(F.col("fromProduct").alias("product")), "product", "left_anti").checkpoint()
-    ranks = nodes.select("product", F.lit(1.0 / n).alias("score")).checkpoint()
-    for i in range(max_iterations):
-        dangling = sinks.join(ranks, "product").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
-        contrib = (
-            edges.join(ranks.withColumnRenamed("product", "src"), "src")
+    has_out = edges.select("product").distinct().withColumn("__hasOut", F.lit(True))
+    nodes = nodes.join(has_out, "product", "left").select(
+        "product", F.col("__hasOut").isNull().alias("__sink")
+    ).checkpoint()
+    sinks = nodes.filter("__sink").count()
+    teleport = (1 - damping) / n
+    ranks = nodes.withColumn("score", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = sinks / n  # mass held by products without out-edges, spread evenly
+    for i in range(1, max_iterations + 1):
+        incoming = (
+            ranks.join(edges, "product")
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("share")).alias("c"))
             .withColumnRenamed("dst", "product")
         )
-        base = nodes.withColumn("__one", F.lit(1)).join(F.broadcast(dangling.withColumn("__one", F.lit(1))), "__one")
-        new = base.join(contrib, "product", "left").select(
+        new = nodes.join(incoming, "product", "left").select(
             "product",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias(
-                "score"
-            ),
-        ).checkpoint()
-        if i % 5 == 4:
-            change = new.join(ranks.withColumnRenamed("score", "old"), "product").agg(
-                F.sum(F.abs(F.col("score") - F.col("old")))
-            ).first()[0]
-            ranks = new
-            if change is not None and change < tolerance:
-                break
-        else:
-            ranks = new
-    return ranks
+            "__sink",
+            (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(spread / n))).alias("score"),
+        )
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        # One job per iteration: it materializes the new scores, measures the
+        # largest relative move and sums the mass of the products without out-edges.
+        moved, spread = (
+            new.join(ranks.select("product", F.col("score").alias("__old")), "product")
+            .agg(
+                F.max(F.abs(F.col("score") - F.col("__old")) / F.col("score")),
+                F.coalesce(F.sum(F.when(F.col("__sink"), F.col("score"))), F.lit(0.0)),
+            )
+            .first()
+        )
+        ranks.unpersist()
+        ranks = new
+        if moved is not None and moved < tolerance:
+            break
+    return ranks.select("product", "score")
