@@ -126,7 +126,7 @@ def _session_rows(events: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def product_transitions(
-    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = 60
+    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = 10
 ) -> DataFrame:
     """Count moves from one product to a different next product within sessions.
 

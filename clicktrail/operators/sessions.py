@@ -370,15 +370,22 @@ def lookup_sessions(events: DataFrame, index: DataFrame) -> DataFrame:
     of :func:`session_index_entries`. Events of pairs absent from the index
     are dropped; an event whose time is not in the index, or is NULL, gets a
     NULL ``sessionId``.
+
+    Events are matched on (pair, time), which spreads even the busiest pair
+    over all tasks; only the events that find no entry (rows without a time,
+    or times the index lacks) are checked for their pair, a much smaller set.
     """
     validate_events(events, reserved=("sessionId",))
     if "sessions" in index.columns:
         entries = index.select(*KEYS, F.explode("sessions").alias("eventTime", "sessionId"))
     else:
         entries = index.select(*KEYS, "eventTime", "sessionId")
+    on = [*KEYS, "eventTime"]
+    matched = events.join(entries, on)
+    rest = events.join(entries.select(*on), on, "left_anti")
     pairs = entries.select(*KEYS).distinct()
-    known = events.join(pairs, list(KEYS), "left_semi")
-    return known.join(entries, [*KEYS, "eventTime"], "left").select(*events.columns, "sessionId")
+    unmatched = rest.join(pairs, list(KEYS), "left_semi").withColumn("sessionId", F.lit(None).cast("string"))
+    return matched.select(*events.columns, "sessionId").unionByName(unmatched.select(*events.columns, "sessionId"))
 
 
 MERGE_COLUMNS = ("category", "userId", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount")

@@ -443,20 +443,40 @@ def _lines_out(spark: SparkSession, folder: str, job: str) -> str:
     return job_folder(spark, job, table_path(folder, LINES))
 
 
+def _land_lines(spark: SparkSession, folder: str) -> str:
+    """Classify every landed line once and write the result split by status.
+
+    ``<path>/status=good`` holds the typed events, ``<path>/status=bad`` the
+    quarantine with its reasons; one pass over the lines feeds both.
+    """
+    path = _lines_out(spark, folder, "landed_lines")
+    classified = landing.classify_lines(_lines(spark, folder)).select(
+        "status", "file_name", "line_no", *EVENT_COLUMNS, "line", "reason"
+    )
+    classified.filter(F.col("status").isin("good", "bad")).write.mode("overwrite").partitionBy("status").parquet(path)
+    return path
+
+
+_LANDED_SCHEMA = (
+    "file_name string, line_no long, category string, product string, userId string, "
+    "eventTime timestamp, eventType string, line string, reason string, status string"
+)
+
+
+def _landed(spark: SparkSession, path: str, status: str) -> DataFrame:
+    return spark.read.schema(_LANDED_SCHEMA).parquet(path).filter(F.col("status") == status)
+
+
 def load_event_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write typed events parsed from landed CSV lines, and the quarantine beside them."""
-    classified = landing.classify_lines(_lines(spark, folder))
-    write_table(
-        classified.filter(F.col("status") == "bad").select("file_name", "line_no", "line", "reason"),
-        _lines_out(spark, folder, "quarantine"),
-    )
-    good = classified.filter(F.col("status") == "good").select("file_name", "line_no", *EVENT_COLUMNS)
-    return write_table(good, _lines_out(spark, folder, "landed_events"))
+    path = _land_lines(spark, folder)
+    return _landed(spark, path, "good").select("file_name", "line_no", *EVENT_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed lines that cannot become events, with the reason."""
-    return write_table(landing.quarantine_lines(_lines(spark, folder)), _lines_out(spark, folder, "quarantine"))
+    path = _land_lines(spark, folder)
+    return _landed(spark, path, "bad").select("file_name", "line_no", "line", "reason")
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:

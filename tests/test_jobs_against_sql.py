@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from clicktrail.plans import batch, batch_sql
+from clicktrail.sources import landing_sql
 from clicktrail.streaming import arrivals_sql
 
 CASES = [
@@ -35,6 +36,10 @@ CASES = [
     (batch.co_session_product_pairs, batch_sql.CO_SESSION_PAIRS_SQL),
     (batch.user_session_history, batch_sql.USER_SESSION_HISTORY_SQL),
     (batch.arrival_lateness_by_batch, arrivals_sql.LATENESS_BY_BATCH_SQL),
+    (batch.load_event_csv, landing_sql.LANDED_EVENTS_SQL),
+    (batch.csv_quarantine, landing_sql.QUARANTINE_SQL),
+    (batch.csv_file_audit, landing_sql.FILE_AUDIT_SQL),
+    (batch.csv_category_median, landing_sql.LANDED_CATEGORY_MEDIAN_SQL),
 ]
 
 
@@ -54,7 +59,7 @@ def _norm(v):
 def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("click_events", "event_arrivals", "prior_sessions"):
+    for t in ("click_events", "event_arrivals", "prior_sessions", "event_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/odd/{t}.parquet'")
     return con
 
