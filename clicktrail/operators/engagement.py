@@ -233,8 +233,8 @@ def engagement_report(
     """One row per category: median duration, users per segment and top products.
 
     ``seg1``..``seg3`` count distinct users with a session under a minute,
-    one to five minutes, or longer; ``topProducts`` lists, sorted, the
-    products tied for the longest single-user dwell.
+    one to five minutes, or longer; ``topProducts`` lists, sorted (a NULL
+    product first), the products tied for the longest single-user dwell.
     """
     from clicktrail.operators.products import rank_products
 
@@ -248,10 +248,12 @@ def engagement_report(
         for i, s in enumerate(SEGMENTS)
     ]
     segs = sizes.groupBy("category").agg(*seg_cols)
+    # Products tied for the top score, NULL product included, sorted with NULL first.
     tops = (
         rank_products(events, top_n=1)
         .groupBy("category")
-        .agg(F.array_sort(F.collect_list("product")).alias("topProducts"))
+        .agg(F.sort_array(F.collect_list(F.struct("product"))).alias("__tops"))
+        .select("category", F.col("__tops.product").alias("topProducts"))
     )
     cats = events.select("category").distinct()
     from clicktrail.operators.sessions import null_safe_join

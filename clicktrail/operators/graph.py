@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.schema import validate_events
 from clicktrail.operators.products import product_transitions, session_baskets
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, session_table
 
 
 def frequent_product_sets(
@@ -27,7 +27,7 @@ def frequent_product_sets(
 
     validate_events(events)
     keyed = events.dropna(subset=["userId", "category"])
-    sessions = assign_session_ordinals(keyed, gap_seconds).select("userId", "category", "ordinal").distinct()
+    sessions = session_table(keyed, gap_seconds).select("userId", "category", "ordinal")
     items = session_baskets(events, gap_seconds)
     baskets = (
         sessions.join(items, ["userId", "category", "ordinal"], "left")

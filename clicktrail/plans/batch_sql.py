@@ -11,28 +11,32 @@ from __future__ import annotations
 
 # Per-row session ordinal over click_events with timeout {gap} seconds:
 # NULL-key pairs get a NULL ordinal, rows without time sort first.
-_ORDINALS = """
-t AS (
+# CTE names carry the suffix {n}, so one statement can hold two timeouts.
+_ORDINALS_N = """
+t{n} AS (
   SELECT *, epoch_us(eventTime) // 1000000 AS s FROM {source}
-), f AS (
+), f{n} AS (
   SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY userId, category ORDER BY s NULLS FIRST) > {gap}
                  THEN 1 ELSE 0 END AS brk
-  FROM t
-), o AS (
+  FROM t{n}
+), o{n} AS (
   SELECT *, CASE WHEN userId IS NULL OR category IS NULL THEN NULL
                  ELSE sum(brk) OVER (PARTITION BY userId, category ORDER BY s NULLS FIRST
                                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END::BIGINT AS ordinal
-  FROM f
+  FROM f{n}
 )"""
 
-# One row per session on top of _ORDINALS.
-_SESSIONS = _ORDINALS + """, sess AS (
+# One row per session on top of the ordinals.
+_SESSIONS_N = _ORDINALS_N + """, sess{n} AS (
   SELECT category, userId, ordinal, min(eventTime) AS sessionStartTime, max(eventTime) AS sessionEndTime,
          epoch_us(max(eventTime)) // 1000000 - epoch_us(min(eventTime)) // 1000000 AS sessionDuration,
          count(*) AS eventCount
-  FROM o GROUP BY category, userId, ordinal
+  FROM o{n} GROUP BY category, userId, ordinal
 )"""
 
+_ORDINALS = _ORDINALS_N.replace("{n}", "")
+_SESSIONS = _SESSIONS_N.replace("{n}", "")
+
 
 def _sessions(gap: int, source: str = "click_events") -> str:
     return "WITH " + _SESSIONS.format(gap=gap, source=source)
@@ -319,3 +323,44 @@ SELECT x.product AS productA, y.product AS productB, count(*) AS sessions
 FROM b x JOIN b y ON x.userId = y.userId AND x.category = y.category AND x.ordinal = y.ordinal
   AND x.product < y.product
 GROUP BY ALL HAVING count(*) >= 5"""
+
+# Category engagement: sessions at 300 s for the median, at 12 h for segments.
+_SESSIONS_TWICE = (
+    "WITH "
+    + _SESSIONS_N.format(gap=300, source="click_events", n="")
+    + ", "
+    + _SESSIONS_N.format(gap=43200, source="click_events", n="2").lstrip()
+)
+
+ENGAGEMENT_REPORT_SQL = _SESSIONS_TWICE + f"""
+, med AS (SELECT category, quantile_disc(sessionDuration, 0.5)::DOUBLE AS medianSeconds FROM sess GROUP BY category)
+, seg AS (SELECT category,
+                 count(DISTINCT userId) FILTER (WHERE sessionDuration < 60) AS seg1,
+                 count(DISTINCT userId) FILTER (WHERE sessionDuration >= 60 AND sessionDuration <= 300) AS seg2,
+                 count(DISTINCT userId) FILTER (WHERE sessionDuration > 300 OR sessionDuration IS NULL) AS seg3
+          FROM sess2 GROUP BY category)
+, top AS (SELECT category, list_sort(list(product), 'ASC', 'NULLS FIRST') AS topProducts
+          FROM ({PRODUCT_RANKING_SQL}) WHERE rank = 1 GROUP BY category)
+SELECT c.category, med.medianSeconds, coalesce(seg.seg1, 0) AS seg1, coalesce(seg.seg2, 0) AS seg2,
+       coalesce(seg.seg3, 0) AS seg3, coalesce(top.topProducts, []) AS topProducts
+FROM (SELECT DISTINCT category FROM click_events) c
+LEFT JOIN med ON c.category IS NOT DISTINCT FROM med.category
+LEFT JOIN seg ON c.category IS NOT DISTINCT FROM seg.category
+LEFT JOIN top ON c.category IS NOT DISTINCT FROM top.category"""
+
+SPELLING_VARIANTS_SQL = """
+WITH r AS (SELECT category, count(*) AS rows FROM click_events WHERE category IS NOT NULL GROUP BY category),
+k AS (SELECT category, rows,
+             lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))) AS canonical FROM r)
+SELECT category, canonical, rows, count(*) OVER (PARTITION BY canonical) AS variants FROM k"""
+
+SESSION_INDEX_SQL = """
+WITH c AS (SELECT DISTINCT userId, category, eventTime FROM click_events
+           WHERE userId IS NOT NULL AND category IS NOT NULL AND eventTime IS NOT NULL),
+t AS (SELECT *, epoch_us(eventTime) // 1000 AS ms FROM c),
+f AS (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY userId, category ORDER BY ms) > 300000
+                     THEN 1 ELSE 0 END AS brk FROM t),
+o AS (SELECT *, sum(brk) OVER (PARTITION BY userId, category ORDER BY ms
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS ordinal FROM f)
+SELECT category, userId, map_from_entries(list((eventTime, ordinal::VARCHAR))) AS sessions
+FROM o GROUP BY category, userId"""

@@ -142,8 +142,27 @@ def test_pagerank_sums_to_one(spark):
 
 def test_spelling_variants(spark):
     # Made-up spellings of one category: case, trailing space, tab and decomposed accent.
-    rows = [(c, "p", "u", 0, "e") for c in ["Kitchen", "kitchen ", "kitchen", "décor", "décor", "garden\t"]]
+    rows = [(c, "p", "u", 0, "e") for c in ["Kitchen", "kitchen ", "kitchen", "d\u00e9cor", "de\u0301cor", "garden\t"]]
     got = {r.category: (r.canonical, r.variants) for r in Q.category_spelling_variants(events_df(spark, rows)).collect()}
     assert got["Kitchen"] == ("kitchen", 3)
     assert got["décor"] == ("décor", 2)
     assert got["garden\t"] == ("garden", 1)
+
+
+def test_frequent_product_sets_match_enumeration(spark):
+    from itertools import combinations
+
+    # Twelve sessions of one user, an hour apart, with small baskets.
+    baskets = [["a", "b", "c"], ["a", "b"], ["a", "c"], ["b", "c"], ["a", "b", "c", "d"], ["a"]] * 2
+    rows = []
+    for s, items in enumerate(baskets):
+        for i, p in enumerate(items):
+            rows.append(("c", p, "u", s * 3600 + i, "e"))
+    rows.append(("c", None, "u", 99 * 3600, "e"))  # a session whose basket is empty
+    got = {tuple(r["items"]): r["freq"] for r in G.frequent_product_sets(events_df(spark, rows), 300, 0.001, 4).collect()}
+    support = Counter()
+    for items in baskets:
+        for k in range(1, len(items) + 1):
+            for combo in combinations(sorted(items), k):
+                support[combo] += 1
+    assert got == {k: v for k, v in support.items() if v >= 4}
