@@ -145,7 +145,8 @@ def test_spelling_variants(spark):
     rows = [(c, "p", "u", 0, "e") for c in ["Kitchen", "kitchen ", "kitchen", "d\u00e9cor", "de\u0301cor", "garden\t"]]
     got = {r.category: (r.canonical, r.variants) for r in Q.category_spelling_variants(events_df(spark, rows)).collect()}
     assert got["Kitchen"] == ("kitchen", 3)
-    assert got["décor"] == ("décor", 2)
+    assert got["d\u00e9cor"] == ("d\u00e9cor", 2)
+    assert got["de\u0301cor"] == ("d\u00e9cor", 2)
     assert got["garden\t"] == ("garden", 1)
 
 
