@@ -9,6 +9,8 @@ table as written.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,21 +105,25 @@ def incremental_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """
     gap = 300
     events = _events(spark, folder).dropna(subset=["userId", "category", "eventTime"])
-    events = events.withColumn("__day", utc_day("eventTime"))
-    days = [r[0] for r in events.select("__day").distinct().orderBy("__day").collect()]
+    days = [r[0] for r in events.select(utc_day("eventTime").alias("d")).distinct().orderBy("d").collect()]
     root = _out(spark, folder, "incremental_sessions")
     carry = None
     for day in days:
-        todays = events.filter(F.col("__day") == F.lit(day)).drop("__day")
-        carry = run_sessions_day(spark, todays, day, carry, root, gap)
-    written = spark.read.schema(_DAY_STATE_SCHEMA).parquet(root) if days else None
-    if written is None:
-        return sessions.merge_sessions(sessions.summarize_sessions(events.drop("__day"), gap), gap_seconds=gap)
-    last = days[-1]
-    keep = (F.col("state") == "final") | (F.col("day") == F.lit(last))
+        carry = run_sessions_day(spark, events_of_day(events, day), day, carry, root, gap)
+    if not days:
+        return sessions.merge_sessions(sessions.summarize_sessions(events, gap), gap_seconds=gap)
+    written = spark.read.schema(_DAY_STATE_SCHEMA).parquet(root)
+    keep = (F.col("state") == "final") | (F.col("day") == F.lit(days[-1]))
     return written.filter(keep).select(*SESSION_ROW_COLUMNS)
 
 
+def events_of_day(events: DataFrame, day) -> DataFrame:
+    """Events of one UTC day, selected by a time range that Parquet can prune on."""
+    start = datetime.combine(day, time.min, tzinfo=timezone.utc)
+    end = start + timedelta(days=1)
+    return events.filter((F.col("eventTime") >= F.lit(start)) & (F.col("eventTime") < F.lit(end)))
+
+
 _DAY_STATE_SCHEMA = (
     "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, "
     "sessionDuration long, eventCount long, day date, state string"
