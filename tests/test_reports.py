@@ -29,7 +29,7 @@ SEGMENT_ROWS = [
 ]
 
 
-def test_segment_sizes_reference_scenario(spark):
+def test_segment_sizes_worked_example(spark):
     rows = [(c, "p", u, day(d, t), "e") for c, u, d, times in SEGMENT_ROWS for t in times]
     got = Counter(tuple(r) for r in E.segment_sizes(events_df(spark, rows), 43200).collect())
     assert got == Counter({
@@ -48,7 +48,7 @@ def test_lower_median(spark, durations, median):
     assert [(r.category, r.categoryMedianSessionDurationSeconds) for r in got] == [("c", median)]
 
 
-def test_reference_median_scenario(spark):
+def test_median_worked_example(spark):
     h = 3600
     rows = [("c1", "p", "u1", t, "e") for t in (2, 100, 650, 665, h + 650, h + 665, h + 665)]
     rows.append(("c1", "p", "u2", 3 * h + 600, "e"))
@@ -64,7 +64,7 @@ def test_segment_edges(spark):
     assert segs == {("u0", "lessThan1m"), ("u1", "from1mTo5m"), ("u2", "from1mTo5m"), ("u3", "moreThan5m")}
 
 
-def test_product_ranking_reference_scenario(spark):
+def test_product_ranking_worked_example(spark):
     rows = [
         ("c1", "p1", "u1", day(1, "12:00:00"), "e"), ("c1", "p1", "u1", day(1, "12:00:40"), "e"),
         ("c1", "p1", "u1", day(1, "12:10:00"), "e"), ("c1", "p1", "u2", day(1, "12:11:40"), "e"),

@@ -103,8 +103,8 @@ def test_summary_matches_plain_model(spark, seed, slice_seconds):
     assert got == exp
 
 
-def test_reference_scenario_enrichment(spark):
-    # Eight events of one category; ids and bounds as the original tests expect.
+def test_enrichment_worked_example(spark):
+    # Eight events of one category: three sessions of u1 (ties in the last) and one of u2.
     h = 3600
     rows = [
         ("c1", "p1", "u1", 2, "e1"), ("c1", "p2", "u1", 100, "e2"),
