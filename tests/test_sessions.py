@@ -216,3 +216,21 @@ def test_longer_timeout_never_adds_sessions(spark):
     df = events_df(spark, random_rows(rng, 100))
     counts = [S.summarize_sessions(df, g).count() for g in (60, 300, 1800)]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_hot_pair_across_many_slices_matches_model(spark):
+    # One made-up pair sends an event about every second for three hours, with a few
+    # pauses just over and exactly at the timeout; small slices force many stitches.
+    rng = random.Random(7)
+    rows, t = [], 0.0
+    while t < 3 * 3600:
+        rows.append(("c", "p", "hot", round(t, 3), "view"))
+        t += rng.choice([0.0, 0.4, 1.0, 1.7]) if rng.random() > 0.002 else rng.choice([300.0, 301.0, 299.5])
+    rows += [("c", "p", "cold", 10.0, "view"), ("c", "p", "cold", 5000.0, "view")]
+    got = _shift(spark_summary(spark, rows, 300, 600))
+    exp = {k: (None if v[0] is None else round(v[0], 6), None if v[1] is None else round(v[1], 6), *v[2:])
+           for k, v in summary_model(rows, 300).items()}
+    assert got == exp
+    labelled = S.enrich_with_sessions(events_df(spark, rows), 300, slice_seconds=600)
+    assert labelled.count() == len(rows)
+    assert labelled.select("sessionId").distinct().count() == len(exp)
