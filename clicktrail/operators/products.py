@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import elapsed_seconds, epoch_seconds, utc_day
 from clicktrail.functions.schema import validate_events
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals, label_rows
 
 
 def user_product_dwell(events: DataFrame) -> DataFrame:
@@ -119,10 +119,17 @@ def top_products_by_events(events: DataFrame, min_share: float = 0.01) -> DataFr
     )
 
 
-def _session_rows(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Rows of pairs with non-NULL keys, labelled with their session ordinal."""
+def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns, timed_only: bool = False) -> DataFrame:
+    """Distinct (session, columns) rows of pairs with non-NULL keys and a product.
+
+    Sessions come from all rows of those pairs; only the distinct values the
+    caller needs are labelled, so repeated events cost nothing extra.
+    """
     keyed = events.dropna(subset=["userId", "category"])
-    return assign_session_ordinals(keyed, gap_seconds)
+    wanted = keyed.filter(F.col("product").isNotNull())
+    if timed_only:
+        wanted = wanted.filter(F.col("eventTime").isNotNull())
+    return label_rows(keyed, wanted.select("userId", "category", *columns).distinct(), gap_seconds)
 
 
 def product_transitions(
@@ -131,15 +138,16 @@ def product_transitions(
     """Count moves from one product to a different next product within sessions.
 
     Rows with a time and a product are ordered by (eventTime, product) inside
-    their session. The order is cut into time slices: consecutive pairs
-    inside a slice come from a window per (session, slice), and the move
-    from one slice's last row to the next slice's first row from a window
-    over one row per slice. No window ever holds a whole session.
+    their session; repeats of one (eventTime, product) sit next to each other
+    and never make a move, so only distinct values are ordered. The order is
+    cut into time slices: consecutive pairs inside a slice come from a window
+    per (session, slice), and the move from one slice's last row to the next
+    slice's first row from a window over one row per slice. No window ever
+    holds a whole session.
     """
     validate_events(events)
     rows = (
-        _session_rows(events, gap_seconds)
-        .filter(F.col("eventTime").isNotNull() & F.col("product").isNotNull())
+        _distinct_session_rows(events, gap_seconds, ["eventTime", "product"], timed_only=True)
         .select("userId", "category", "ordinal", "eventTime", "product")
         .withColumn("__slice", F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)))
     )
@@ -165,8 +173,7 @@ def product_transitions(
 def session_baskets(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per (session, distinct non-NULL product), sessions of non-NULL keys only."""
     return (
-        _session_rows(events, gap_seconds)
-        .filter(F.col("product").isNotNull())
+        _distinct_session_rows(events, gap_seconds, ["eventTime", "product"])
         .select("userId", "category", "ordinal", "product")
         .distinct()
     )

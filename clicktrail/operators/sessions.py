@@ -258,6 +258,25 @@ def _label_rows(events: DataFrame, gap_seconds, precision, slice_seconds, keys,
     return rows.join(labels, [*sz.sur, "__tk"]).drop(*sz.sur, "__tk")
 
 
+def label_rows(
+    events: DataFrame,
+    rows: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    precision: str = "s",
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    keys=KEYS,
+) -> DataFrame:
+    """``rows`` (which carry the keys and ``eventTime``) with the session
+    ``ordinal`` that the sessions of ``events`` give their time.
+
+    Lets a job session all events but label only the rows it needs, for
+    example distinct (time, product) values instead of every event.
+    """
+    sz = _Sessionized(events, gap_seconds, precision, slice_seconds, keys)
+    labels = sz.tick_labels(bounds=False)
+    return _with_tick(rows, precision, keys).join(labels, [*sz.sur, "__tk"]).drop(*sz.sur, "__tk")
+
+
 def assign_session_ordinals(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
