@@ -21,7 +21,8 @@ def frequent_product_sets(
     A basket is the set of distinct non-NULL products of a session (pairs
     with non-NULL keys; empty baskets count in the total). Mining is Spark
     ML's parallel FP-growth, which partitions the conditional pattern trees
-    by item across the cluster. Columns: items (sorted), freq.
+    by item across the cluster. Baskets are checkpointed once, since the
+    count and the mining both pass over them. Columns: items (sorted), freq.
     """
     from pyspark.ml.fpm import FPGrowth
 
@@ -33,6 +34,7 @@ def frequent_product_sets(
         sessions.join(items, ["userId", "category", "ordinal"], "left")
         .groupBy("userId", "category", "ordinal")
         .agg(F.collect_set("product").alias("items"))
+        .checkpoint()
     )
     total = baskets.count()
     if total == 0:

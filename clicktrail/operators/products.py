@@ -129,7 +129,7 @@ def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns, timed_o
     wanted = keyed.filter(F.col("product").isNotNull())
     if timed_only:
         wanted = wanted.filter(F.col("eventTime").isNotNull())
-    return label_rows(keyed, wanted.select("userId", "category", *columns).distinct(), gap_seconds)
+    return label_rows(keyed, wanted.select("userId", "category", *columns), gap_seconds, distinct_on=list(columns))
 
 
 def product_transitions(
@@ -201,7 +201,9 @@ def co_session_product_pairs(
     frequent = (
         baskets.groupBy("product").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= min_sessions)
     )
-    kept = baskets.join(frequent.select("product"), "product", "left_semi")
+    # The pruned baskets feed five branches below; materialize them once in the
+    # checkpoint folder instead of re-running the sessionization for each.
+    kept = baskets.join(frequent.select("product"), "product", "left_semi").checkpoint()
     sizes = kept.groupBy(*session).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("long").alias("__blocks")
     )

@@ -265,16 +265,22 @@ def label_rows(
     precision: str = "s",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     keys=KEYS,
+    distinct_on=None,
 ) -> DataFrame:
     """``rows`` (which carry the keys and ``eventTime``) with the session
     ``ordinal`` that the sessions of ``events`` give their time.
 
-    Lets a job session all events but label only the rows it needs, for
-    example distinct (time, product) values instead of every event.
+    Lets a job session all events but label only the rows it needs.
+    ``distinct_on`` (columns besides the keys) keeps one row per distinct
+    value; the duplicates are dropped inside the join's partitions, which
+    are already keyed by pair and time, so no extra shuffle is needed.
     """
     sz = _Sessionized(events, gap_seconds, precision, slice_seconds, keys)
     labels = sz.tick_labels(bounds=False)
-    return _with_tick(rows, precision, keys).join(labels, [*sz.sur, "__tk"]).drop(*sz.sur, "__tk")
+    out = _with_tick(rows, precision, keys).join(labels, [*sz.sur, "__tk"])
+    if distinct_on:
+        out = out.dropDuplicates([*sz.sur, "__tk", *distinct_on])
+    return out.drop(*sz.sur, "__tk")
 
 
 def assign_session_ordinals(
