@@ -53,6 +53,11 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(out, _out(spark, folder, "sessions"))
 
 
+def event_session_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click event with its session id only (300 s), the lighter labelling."""
+    return sessions.assign_session_ids(_events(spark, folder), 300)
+
+
 def session_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and category, the map from each distinct event time to its session ordinal."""
     return sessions.session_index(_events(spark, folder), 300)

@@ -364,3 +364,8 @@ o AS (SELECT *, sum(brk) OVER (PARTITION BY userId, category ORDER BY ms
                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS ordinal FROM f)
 SELECT category, userId, map_from_entries(list((eventTime, ordinal::VARCHAR))) AS sessions
 FROM o GROUP BY category, userId"""
+
+EVENT_SESSION_IDS_SQL = _sessions(300) + """
+SELECT category, product, userId, eventTime, eventType,
+       ordinal::VARCHAR || '-' || userId || '-' || category AS sessionId
+FROM o"""
