@@ -31,8 +31,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for ``job`` run on input ``source``; separate inputs never share state."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    """A folder for ``job`` run on input ``source``.
+
+    Separate inputs never share state, and neither do library versions, whose
+    stored state may differ in layout.
+    """
+    from clicktrail import __version__
+
+    tag = hashlib.sha1(f"{__version__}:{source}".encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/{job}/{tag}"
 
 
