@@ -195,47 +195,31 @@ class _Sessionized:
     def tick_labels(self, bounds: bool) -> DataFrame:
         """(surrogates, ``__tk``) -> ``ordinal`` [and session bounds] for every tick.
 
-        Only per-slice rows move: each slice learns the ordinal of its first
-        run and the bounds of the sessions its first and last runs belong to
-        (the only runs a session can share with other slices). Runs in
-        between are whole sessions, bounded by a window inside the slice.
+        Only per-slice rows move: each slice gets the list of its runs with
+        their session ordinal (and session bounds), at most
+        slice / timeout + 1 entries, and every tick picks its run's entry by
+        its run number. The tick table keeps the partitioning of the slice
+        window, so the join shuffles only the per-slice lists.
         """
         sur = self.sur
         pieces = self.pieces
+        fields = ["__local", "__ord"]
         if bounds:
             # Runs of one session lie in one pair's partition already.
             w_session = Window.partitionBy(*sur, "__ord")
             pieces = pieces.withColumn("sessionStartTime", F.min("__first").over(w_session)).withColumn(
                 "sessionEndTime", F.max("__last").over(w_session)
             )
-            info = F.struct("__ord", "sessionStartTime", "sessionEndTime")
-        else:
-            info = F.struct("__ord")
+            fields += ["sessionStartTime", "sessionEndTime"]
         per_slice = pieces.groupBy(*sur, "__slice").agg(
-            F.min_by(info, "__local").alias("__head"),
-            F.max_by(info, "__local").alias("__tail"),
-            F.max("__local").alias("__lastLocal"),
+            F.array_sort(F.collect_list(F.struct(*fields))).alias("__runs")
         )
-        t = self.ticks
-        if bounds:
-            w_run = Window.partitionBy(*sur, "__slice", "__local")
-            t = t.withColumn("__runStart", F.min("firstTime").over(w_run)).withColumn(
-                "__runEnd", F.max("lastTime").over(w_run)
-            )
-        j = t.join(per_slice, [*sur, "__slice"])
-        ordinal = F.col("__head.__ord") + F.col("__local")
+        j = self.ticks.join(per_slice, [*sur, "__slice"])
+        run = F.element_at(F.col("__runs"), (F.col("__local") + 1).cast("int"))
         key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in self.keys])
-        cols = [*sur, "__tk", F.when(key_null, F.lit(None).cast("long")).otherwise(ordinal).alias("ordinal")]
+        cols = [*sur, "__tk", F.when(key_null, F.lit(None).cast("long")).otherwise(run["__ord"]).alias("ordinal")]
         if bounds:
-            head = F.col("__local") == 0
-            tail = F.col("__local") == F.col("__lastLocal")
-            for name, short in (("sessionStartTime", "__runStart"), ("sessionEndTime", "__runEnd")):
-                cols.append(
-                    F.when(head, F.col(f"__head.{name}"))
-                    .when(tail, F.col(f"__tail.{name}"))
-                    .otherwise(F.col(short))
-                    .alias(name)
-                )
+            cols += [run["sessionStartTime"].alias("sessionStartTime"), run["sessionEndTime"].alias("sessionEndTime")]
         return j.select(*cols)
 
 
