@@ -119,17 +119,15 @@ def top_products_by_events(events: DataFrame, min_share: float = 0.01) -> DataFr
     )
 
 
-def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns, timed_only: bool = False) -> DataFrame:
+def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns) -> DataFrame:
     """Distinct (session, columns) rows of pairs with non-NULL keys and a product.
 
-    Sessions come from all rows of those pairs; only the distinct values the
-    caller needs are labelled, so repeated events cost nothing extra.
+    Sessions come from all rows of those pairs; repeats are dropped inside the
+    label join's partitions.
     """
     keyed = events.dropna(subset=["userId", "category"])
-    wanted = keyed.filter(F.col("product").isNotNull())
-    if timed_only:
-        wanted = wanted.filter(F.col("eventTime").isNotNull())
-    return label_rows(keyed, wanted.select("userId", "category", *columns), gap_seconds, distinct_on=list(columns))
+    wanted = keyed.filter(F.col("product").isNotNull()).select("userId", "category", *columns)
+    return label_rows(keyed, wanted, gap_seconds, distinct_on=list(columns))
 
 
 def product_transitions(
@@ -138,16 +136,16 @@ def product_transitions(
     """Count moves from one product to a different next product within sessions.
 
     Rows with a time and a product are ordered by (eventTime, product) inside
-    their session; repeats of one (eventTime, product) sit next to each other
-    and never make a move, so only distinct values are ordered. The order is
-    cut into time slices: consecutive pairs inside a slice come from a window
-    per (session, slice), and the move from one slice's last row to the next
-    slice's first row from a window over one row per slice. No window ever
-    holds a whole session.
+    their session. The order is cut into time slices: consecutive pairs
+    inside a slice come from a window per (session, slice), and the move from
+    one slice's last row to the next slice's first row from a window over one
+    row per slice. No window ever holds a whole session.
     """
     validate_events(events)
+    keyed = events.dropna(subset=["userId", "category"])
     rows = (
-        _distinct_session_rows(events, gap_seconds, ["eventTime", "product"], timed_only=True)
+        assign_session_ordinals(keyed, gap_seconds)
+        .filter(F.col("eventTime").isNotNull() & F.col("product").isNotNull())
         .select("userId", "category", "ordinal", "eventTime", "product")
         .withColumn("__slice", F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)))
     )
