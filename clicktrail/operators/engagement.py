@@ -24,7 +24,8 @@ from clicktrail.functions.columns import (
     utc_day,
 )
 from clicktrail.functions.schema import validate_events
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, summarize_sessions
+from clicktrail.operators.products import rank_products
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, null_safe_join, summarize_sessions
 
 SEGMENT_GAP_SECONDS = 12 * 60 * 60
 
@@ -236,8 +237,6 @@ def engagement_report(
     one to five minutes, or longer; ``topProducts`` lists, sorted (a NULL
     product first), the products tied for the longest single-user dwell.
     """
-    from clicktrail.operators.products import rank_products
-
     validate_events(events)
     medians = median_session_duration(events, median_gap_seconds).withColumnRenamed(
         "categoryMedianSessionDurationSeconds", "medianSeconds"
@@ -256,8 +255,6 @@ def engagement_report(
         .select("category", F.col("__tops.product").alias("topProducts"))
     )
     cats = events.select("category").distinct()
-    from clicktrail.operators.sessions import null_safe_join
-
     out = null_safe_join(cats, medians, ["category"], "left")
     out = null_safe_join(out, segs, ["category"], "left")
     out = null_safe_join(out, tops, ["category"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import epoch_seconds
@@ -65,8 +65,6 @@ def engagement_clusters(
     )
     scored = pipeline.fit(prof).transform(prof)
     centers = scored.groupBy("__c").agg(F.avg("f_length").alias("__len"))
-    from pyspark.sql import Window
-
     order = centers.withColumn("cluster", F.row_number().over(Window.orderBy("__len", "__c")) - 1)
     return scored.join(F.broadcast(order.select("__c", "cluster")), "__c").select(
         "userId", "sessions", "meanSessionSeconds", "products", F.col("cluster").cast("int").alias("cluster")
@@ -78,8 +76,8 @@ def automated_user_scores(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECO
 
     Three signals, each capped to [0, 1] and averaged: events per active
     minute (30 or more saturates), the longest session (two hours or more
-    saturates; people pause, crawlers do not) and how many categories the
-    user touches relative to their sessions' spread (a crawler sweeps).
+    saturates; people pause, crawlers do not) and the number of distinct
+    products viewed (200 or more saturates; a crawler sweeps the catalog).
     ``automated`` flags a score of at least 0.5.
     """
     prof = user_profiles(events, gap_seconds)
@@ -87,7 +85,7 @@ def automated_user_scores(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECO
     signals = [
         F.least(rate / 30.0, F.lit(1.0)),
         F.least(F.col("longestSessionSeconds") / 7200.0, F.lit(1.0)),
-        F.least(F.col("products") / F.greatest(F.col("events"), F.lit(1)) * (F.col("events") / 200.0), F.lit(1.0)),
+        F.least(F.col("products") / 200.0, F.lit(1.0)),
     ]
     score = (signals[0] + signals[1] + signals[2]) / 3.0
     return prof.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import elapsed_seconds, utc_day
@@ -20,6 +20,7 @@ from clicktrail.operators import engagement, products, quality, sessions
 from clicktrail.plans.storage import VersionedTable, job_folder, write_table
 from clicktrail.sources import landing
 from clicktrail.sources.tables import read_events, read_table, table_path
+from clicktrail.streaming.arrivals import lateness_by_batch, lateness_quantiles
 
 EVENTS = "click_events"
 
@@ -217,8 +218,6 @@ def upsert_sessions_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored session: unchanged, or merged with arrivals, and its new bounds."""
-    from pyspark.sql import Window
-
     prior = _prior(read_table(spark, folder, "prior_sessions")).withColumn("__prior", F.lit(True))
     arrived = _arrival_sessions(read_table(spark, folder, "event_arrivals")).withColumn("__prior", F.lit(False))
     union = (
@@ -514,13 +513,9 @@ def csv_category_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_lateness_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery batch: rows, rows without time, late rows, worst lateness, repeats."""
-    from clicktrail.streaming.arrivals import lateness_by_batch
-
     return lateness_by_batch(read_table(spark, folder, "event_arrivals"))
 
 
 def arrival_lateness_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th / 90th / 99th percentile of arrival delay per category."""
-    from clicktrail.streaming.arrivals import lateness_quantiles
-
     return lateness_quantiles(read_table(spark, folder, "event_arrivals"))
