@@ -234,3 +234,18 @@ def test_hot_pair_across_many_slices_matches_model(spark):
     labelled = S.enrich_with_sessions(events_df(spark, rows), 300, slice_seconds=600)
     assert labelled.count() == len(rows)
     assert labelled.select("sessionId").distinct().count() == len(exp)
+
+
+def test_lookup_with_a_partial_index(spark):
+    from datetime import datetime, timezone
+
+    rows = [("c", "p", "u", 0, "v"), ("c", "p", "u", 400, "v"), ("c", "p", "w", 0, "v"), ("c", "p", "u", None, "v")]
+    df = events_df(spark, rows)
+    known = datetime(2018, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
+    # An index that knows one time of pair (u, c) and nothing of pair (w, c).
+    index = spark.createDataFrame(
+        [("c", "u", {known: "0"})], "category string, userId string, sessions map<timestamp,string>"
+    )
+    got = sorted(((r.userId, r.eventTime is None, r.sessionId) for r in S.lookup_sessions(df, index).collect()),
+                 key=lambda x: (x[0], x[1], x[2] or ""))
+    assert got == [("u", False, None), ("u", False, "0"), ("u", True, None)]
