@@ -17,8 +17,11 @@ How the work is laid out, so that one hot pair cannot sink a single task:
 3. The runs found inside each slice (*pieces*, at most slice/timeout + 1 per
    slice) are stitched across slices by a second window per pair. A pair
    holds at most (its time span / timeout + its slices) pieces, however many
-   events it has.
-4. Labels go back to events by an equi-join on (pair, tick), which again
+   events it has. Session summaries come straight from the pieces.
+4. Each slice receives the list of its runs with their session ordinal and
+   bounds (a bounded list), joined inside the slice partitioning, so only
+   these small lists move; every tick then reads its own run's entry.
+5. Labels go back to events by an equi-join on (pair, tick), which again
    spreads every pair over all tasks; AQE's skew-join handling splits any
    partition that is still oversized (for example many rows without a time).
 
