@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 
 #: How byte-level BPE cuts text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded words that a task remembers before it starts anew, and the longest that it does.
-REMEMBERED, LONGEST = 200_000, 64
+#: Encoded words that a task remembers before it starts anew.
+REMEMBERED = 400_000
+#: Bytes of the longest words whose trees are kept side by side in one array.
+SHORT = 32
 _SHIFT = 20
 
 
@@ -51,6 +53,9 @@ class Tokenizer:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks.setdefault(vocab[left] << _SHIFT | vocab[right], len(self.merged))
             self.merged.append(vocab[left + right])
+        order = sorted(self.ranks)
+        self.pairs = np.array([*order, 1 << 62], np.int64)
+        self.pair_ranks = np.array([*(self.ranks[p] for p in order), len(self.merged)], np.int64)
         self.words = regex.compile(WORDS)
         names = sorted(special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
@@ -104,23 +109,79 @@ class Tokenizer:
                 update(before[i])
         return [x for x in ids if x >= 0]
 
-    def _word(self, word: str) -> bytes:
-        ids = np.array(self.merge(word.encode("utf-8", "replace")), "<u4").tobytes()
-        if len(word) <= LONGEST:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text as little-endian unsigned 32-bit integers."""
-        known, out = self.known.get, []
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
+    def merge_short(self, words: list[bytes], size: int) -> list[bytes]:
+        """The ids of many words of at most ``size`` bytes, a power of two.
+
+        The same as ``merge``, with one row of the arrays for each word: every
+        round takes the merge at the root of each tree that still has one.
+        """
+        rows, lengths = np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer(b"".join([w.ljust(size, b"\0") for w in words]), np.uint8).reshape(-1, size)
+        ids = np.full((len(words), size + 1), -1, np.int64)
+        ids[:, :size] = np.where(np.arange(size) < lengths[:, None], np.array(self.of_byte)[letters], -1)
+        after = np.tile(np.minimum(np.arange(1, size + 2), size), (len(words), 1))
+        before = np.tile(np.arange(-1, size), (len(words), 1))
+        none = len(self.merged) * size
+
+        def leaves(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+            pairs = np.where(right < 0, -1, left << _SHIFT | right)
+            place = np.searchsorted(self.pairs, pairs)
+            return np.where(self.pairs[place] == pairs, self.pair_ranks[place] * size + at, none)
+
+        tree = np.full((len(words), 2 * size), none, np.int64)
+        tree[:, size:] = leaves(ids[:, :size], ids[:, 1:], np.arange(size))
+        level = size // 2
+        while level:
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+            level //= 2
+        while len(rows := rows[tree[rows, 1] < none]):
+            rank, i = np.divmod(tree[rows, 1], size)
+            gone = after[rows, i]
+            follower, leader = after[rows, gone], before[rows, i]
+            ids[rows, i], ids[rows, gone] = np.array(self.merged)[rank], -1
+            after[rows, i], before[rows, follower] = follower, i
+            leader = np.where(leader < 0, i, leader)
+            tree[rows, size + gone] = none
+            tree[rows, size + leader] = leaves(ids[rows, leader], ids[rows, i], leader)
+            tree[rows, size + i] = leaves(ids[rows, i], ids[rows, follower], i)
+            for leaf in (gone, leader, i):
+                node = (size + leaf) >> 1
+                while node[0]:
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                    node = node >> 1
+        there = ids >= 0
+        ends = np.cumsum(there.sum(axis=1)) * 4
+        whole = ids[there].astype("<u4").tobytes()
+        return [whole[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        sizes: dict[int, list[str]] = {}
+        for word in words:
+            n = len(word.encode("utf-8", "replace"))
+            if n > SHORT:
+                self.known[word] = np.array(self.merge(word.encode("utf-8", "replace")), "<u4").tobytes()
             else:
-                out += [known(w) or self._word(w) for w in self.words.findall(part)]
-        return b"".join(out)
+                sizes.setdefault(max(2, 1 << (n - 1).bit_length()), []).append(word)
+        for size, alike in sizes.items():
+            for at in range(0, len(alike), 20_000):
+                part = alike[at : at + 20_000]
+                self.known.update(zip(part, self.merge_short([w.encode("utf-8", "replace") for w in part], size)))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        special = {name: i.to_bytes(4, "little") for name, i in self.special.items()}
+        cut, new = [], set()
+        for text in texts:
+            parts = self.split.split(text) if self.split else [text]
+            cut.append([(p, None) if p in special else (None, self.words.findall(p)) for p in parts])
+            for _, words in cut[-1]:
+                new.update(words or ())
+        self._learn({w for w in new if w not in self.known})
+        known = self.known.__getitem__
+        return [b"".join([special[name] if name else b"".join(map(known, words)) for name, words in parts]) for parts in cut]
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; ids outside the vocabulary have none."""
@@ -164,7 +225,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def convert(texts):
         known = _tokenizer(content)
-        return pa.array([known.encode(t or "") for t in texts], pa.binary())
+        return pa.array(known.encode_all([t or "" for t in texts]), pa.binary())
 
     return _replace(docs, "text", "token_ids", "binary", convert)
 

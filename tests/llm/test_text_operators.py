@@ -118,10 +118,10 @@ def test_tokens_of_every_kind_of_character(tokenizer_file):
         own = bpe.Tokenizer(file.read())
     rng = random.Random(5)
     letters = [chr(c) for c in [*range(0x250), *range(0x1680, 0x1690), *range(0x2000, 0x2070), *range(0x3000, 0x3050), 0x1F600]]
-    for _ in range(3_000):
-        text = "".join(rng.choice(letters + [" ", " ", "a", "'s", "\n"] * 20) for _ in range(30))
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, ascii(text)
+    texts = ["".join(rng.choice(letters + [" ", " ", "a", "'s", "\n"] * 20) for _ in range(30)) for _ in range(3_000)]
+    texts += ["".join(rng.choices("aeinrst", k=rng.randrange(1, 90))) for _ in range(3_000)]
+    for text, ids in zip(texts, own.encode_all(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_marginals_equal_those_over_every_word():
