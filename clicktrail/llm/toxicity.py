@@ -59,31 +59,35 @@ class ToxicField:
         ``steps`` has, for each of them, the number of plain words since the
         last one and its weight; ``rest`` plain words follow.
         """
-        plain = np.exp([[0.0, self.enter + self.bias], [self.leave, self.stay + self.bias]])
-        (a, b), (c, d) = plain
+        a, b = 1.0, math.exp(self.enter + self.bias)
+        c, d = math.exp(self.leave), math.exp(self.stay + self.bias)
         middle, half = (a + d) / 2, math.sqrt(((a - d) / 2) ** 2 + b * c)
         top, low = middle + half, middle - half
-        onto_top = (plain - low * np.eye(2)) / (top - low)
-        onto_low = np.eye(2) - onto_top
+        # A power of the matrix is the sum of its two projections, each times a power of its eigenvalue.
+        top_a, top_b, top_c, top_d = (x / (2 * half) for x in (a - low, b, c, d - low))
+        ratio = low / top
 
-        def run(n: int) -> np.ndarray:
+        def run(n: int) -> tuple[float, float, float, float]:
             """The matrix of n plain words, scaled."""
-            return onto_top + (low / top) ** n * onto_low
-
-        forward, state = [], np.array([1.0, 0.0])
-        moves = []
-        for gap, weight in steps:
-            move = run(gap), plain * np.array([1.0, math.exp(min(weight, 50.0))])
-            moves.append(move)
-            state = state @ move[0] @ move[1]
-            state /= state.sum()
-            forward.append(state)
-        back, found = run(rest) @ np.ones(2), []
-        for (gap, step), state in zip(reversed(moves), reversed(forward)):
-            both = state * back
-            found.append(float(both[1] / both.sum()))
-            back = gap @ step @ back
-            back /= back.sum()
+            rest = ratio**n
+            return (
+                top_a + rest * (1 - top_a), top_b - rest * top_b, top_c - rest * top_c, top_d + rest * (1 - top_d)
+            )
+
+        x, y, forward = 1.0, 0.0, []
+        for n, weight in steps:
+            gap, boost = run(n), math.exp(min(weight, 50.0))
+            x, y = x * gap[0] + y * gap[2], x * gap[1] + y * gap[3]
+            x, y = x * a + y * c, (x * b + y * d) * boost
+            x, y = x / (x + y), y / (x + y)
+            forward.append((gap, boost, x, y))
+        gap = run(rest)
+        u, v, found = gap[0] + gap[1], gap[2] + gap[3], []
+        for gap, boost, x, y in reversed(forward):
+            found.append(y * v / (x * u + y * v))
+            u, v = a * u + b * boost * v, c * u + d * boost * v
+            u, v = gap[0] * u + gap[1] * v, gap[2] * u + gap[3] * v
+            u, v = u / (u + v), v / (u + v)
         return found[::-1]
 
 
@@ -175,7 +179,8 @@ def _train(words: list[list[str]], labels: np.ndarray, lexicon: dict[str, float]
         m1, m2 = 0.9 * m1 + 0.1 * slope, 0.99 * m2 + 0.01 * slope**2
         values += 0.2 * (m1 / (1 - 0.9**step)) / (np.sqrt(m2 / (1 - 0.99**step)) + 1e-8)
     bias, enter, leave, stay = (float(x) for x in values[none + 1 :])
-    return ToxicField({f: float(values[i]) for f, i in names.items()}, bias, enter, stay, leave)
+    # Features that hardly change a potential would only make the pass over a text longer.
+    return ToxicField({f: float(values[i]) for f, i in names.items() if values[i] > 1}, bias, enter, stay, leave)
 
 
 def fit_toxic_field(
@@ -236,8 +241,9 @@ def tag_toxic_spans(docs: DataFrame, field: ToxicField | None) -> DataFrame:
         words = regex.findall(WORD, lower)
         if len(known) > 500_000:
             known.clear()
-        for w in set(words) - known.keys():
-            known[w] = field.weight(w)
+        for w in set(words):
+            if w not in known:
+                known[w] = field.weight(w)
         weights = np.fromiter(map(known.__getitem__, words), float, len(words))
         active = np.flatnonzero(weights)
         if not len(active):
