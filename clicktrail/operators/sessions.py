@@ -408,12 +408,18 @@ def merge_groups(sessions: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, ke
 
     Per pair in start order, a session joins the current group when its
     floored start minus the greatest floored end seen so far is at most the
-    timeout. The window holds one row per stored session of the pair, never
-    per event.
+    timeout. A pair with a NULL key is one session, and sessions without times
+    belong to their pair's first one. The window holds one row per stored
+    session of the pair, never per event.
     """
     w = Window.partitionBy(*keys).orderBy(epoch_seconds("sessionStartTime"), "sessionStartTime", "sessionEndTime")
     reach = F.max(epoch_seconds("sessionEndTime")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    brk = F.coalesce((epoch_seconds("sessionStartTime") - reach > gap_seconds).cast("long"), F.lit(1))
+    whole = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    brk = (
+        F.when(F.row_number().over(w) == 1, 1)
+        .when(whole | reach.isNull(), 0)
+        .otherwise((epoch_seconds("sessionStartTime") - reach > gap_seconds).cast("long"))
+    )
     return sessions.withColumn("__brk", brk).withColumn(
         "mergeGroup", F.sum("__brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).drop("__brk")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.columns import elapsed_seconds, utc_day
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
 from clicktrail.operators import engagement, products, quality, sessions
-from clicktrail.plans.storage import VersionedTable, job_folder, write_table
+from clicktrail.plans.storage import VersionedTable, content_id, job_folder, write_table
 from clicktrail.sources import landing
 from clicktrail.sources.tables import read_events, read_table, table_path
 from clicktrail.streaming.arrivals import lateness_by_batch, lateness_quantiles
@@ -64,6 +64,11 @@ def session_index(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_index(_events(spark, folder), 300)
 
 
+def session_index_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the session index as a flat table: one row per user, category and event time."""
+    return write_table(sessions.session_index_entries(_events(spark, folder), 300), _out(spark, folder, "session_index"))
+
+
 def lookup_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Label click events with their ordinal looked up in the session index."""
     events = _events(spark, folder)
@@ -78,8 +83,9 @@ def cross_category_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def daily_session_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Write sessions into one folder per category and UTC start day.
 
-    Only the (category, day) folders present in this run are replaced, so
-    rerunning on the same input rewrites the same folders.
+    Only the (category, day) folders present in this run are replaced, and
+    only their sessions are returned, so rerunning on the same input rewrites
+    the same folders.
     """
     s = sessions.summarize_sessions(_events(spark, folder), 300).filter(F.col("sessionStartTime").isNotNull())
     s = s.withColumn("day", utc_day("sessionStartTime")).select(
@@ -92,8 +98,12 @@ def daily_session_partitions(spark: SparkSession, folder: str) -> DataFrame:
         "sessionDuration",
         "eventCount",
     )
-    written = write_table(s, _out(spark, folder, "daily_sessions"), partition_by=("category", "day"), dynamic=True)
-    return written.select(*s.columns)
+    # Few files for each folder, and several for one that is large.
+    rows = s.hint("rebalance", "category", "day")
+    written = write_table(rows, _out(spark, folder, "daily_sessions"), partition_by=("category", "day"), dynamic=True)
+    here = s.select(F.col("category").alias("__category"), F.col("day").alias("__day")).distinct()
+    ours = written["category"].eqNullSafe(here["__category"]) & (written["day"] == here["__day"])
+    return written.join(here, ours, "left_semi").select(*s.columns)
 
 
 SESSION_ROW_COLUMNS = ("category", "userId", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount")
@@ -149,7 +159,7 @@ def run_sessions_day(spark, day_events, day, carry, root, gap=300):
     next_midnight = (day.toordinal() - _EPOCH_ORDINAL + 1) * 86400
     state = F.when(F.unix_seconds("sessionEndTime") >= F.lit(next_midnight - gap), "open").otherwise("final")
     path = f"{root}/day={day.isoformat()}"
-    merged.withColumn("state", state).coalesce(1).write.mode("overwrite").partitionBy("state").parquet(path)
+    merged.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
     schema = (
         "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, "
         "sessionDuration long, eventCount long, state string"
@@ -196,24 +206,26 @@ SESSION_STORE_SCHEMA = "category string, userId string, sessionStartTime timesta
 def upsert_sessions_store(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sessions of arrived events into the stored sessions table.
 
-    The store is a versioned table seeded from ``prior_sessions``. An upsert
-    is keyed by its input, so running it again with the same arrivals is a
-    no-op, and a version only becomes current once fully written.
+    The store is a versioned table seeded from ``prior_sessions``. A change is
+    named for the rows it brings: running it again with the same arrivals does
+    nothing, while new rows at the same path are merged. A version only
+    becomes current once fully written.
     """
     store = VersionedTable(
         spark, job_folder(spark, "sessions_store", table_path(folder, "prior_sessions")), SESSION_STORE_SCHEMA
     )
-    seed = "seed:" + table_path(folder, "prior_sessions")
+    prior = _prior(read_table(spark, folder, "prior_sessions"))
+    arrivals = read_table(spark, folder, "event_arrivals")
+    seed, change = "seed:" + content_id(prior), "upsert:" + content_id(arrivals)
     if store.current_version() is None:
-        prior = _prior(read_table(spark, folder, "prior_sessions"))
         store.commit(prior.withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime")), seed)
-    change = "upsert:" + table_path(folder, "event_arrivals")
-    if store.has_change(change):
-        return store.read()
-    current = store.read().select("category", "userId", "sessionStartTime", "sessionEndTime", "eventCount")
-    arrived = _arrival_sessions(read_table(spark, folder, "event_arrivals"))
-    merged = sessions.merge_sessions(_union_distinct(current, arrived), gap_seconds=300)
-    return store.commit(merged, change)
+    new = [] if store.has_change(seed) else [(prior, seed)]
+    if not store.has_change(change):
+        new.append((_arrival_sessions(arrivals), change))
+    for batch, name in new:
+        current = store.read().select(*batch.columns)
+        store.commit(sessions.merge_sessions(_union_distinct(current, batch), gap_seconds=300), name)
+    return store.read()
 
 
 def session_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,13 +465,14 @@ def _lines_out(spark: SparkSession, folder: str, job: str) -> str:
     return job_folder(spark, job, table_path(folder, LINES))
 
 
-def _land_lines(spark: SparkSession, folder: str) -> str:
+def _land_lines(spark: SparkSession, folder: str, job: str) -> str:
     """Classify every landed line once and write the result split by status.
 
     ``<path>/status=good`` holds the typed events, ``<path>/status=bad`` the
-    quarantine with its reasons; one pass over the lines feeds both.
+    quarantine with its reasons; one pass over the lines feeds both. Each job
+    has its own path, so that none overwrites what another one returned.
     """
-    path = _lines_out(spark, folder, "landed_lines")
+    path = _lines_out(spark, folder, f"landed_lines_{job}")
     classified = landing.classify_lines(_lines(spark, folder)).select(
         "status", "file_name", "line_no", *EVENT_COLUMNS, "line", "reason"
     )
@@ -479,13 +492,17 @@ def _landed(spark: SparkSession, path: str, status: str) -> DataFrame:
 
 def load_event_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write typed events parsed from landed CSV lines, and the quarantine beside them."""
-    path = _land_lines(spark, folder)
+    return _loaded(spark, folder, "load")
+
+
+def _loaded(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    path = _land_lines(spark, folder, job)
     return _landed(spark, path, "good").select("file_name", "line_no", *EVENT_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed lines that cannot become events, with the reason."""
-    path = _land_lines(spark, folder)
+    path = _land_lines(spark, folder, "quarantine")
     return _landed(spark, path, "bad").select("file_name", "line_no", "line", "reason")
 
 
@@ -496,7 +513,7 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_ingest_and_sessionize(spark: SparkSession, folder: str) -> DataFrame:
     """Land CSV lines, validate them as events and write them session-labelled."""
-    landed = load_event_csv(spark, folder)
+    landed = _loaded(spark, folder, "sessionize")
     validate_events(landed)
     enriched = sessions.enrich_with_sessions(landed, 300)
     return write_table(enriched, _lines_out(spark, folder, "landed_enriched_events"))
@@ -504,7 +521,7 @@ def csv_ingest_and_sessionize(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_category_median(spark: SparkSession, folder: str) -> DataFrame:
     """Median session duration per category, from landed CSV lines."""
-    landed = load_event_csv(spark, folder)
+    landed = _loaded(spark, folder, "median")
     return engagement.median_session_duration(validate_events(landed), 300)
 
 

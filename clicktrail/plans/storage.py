@@ -1,6 +1,6 @@
 """Where jobs write their tables, and small helpers for versioned tables.
 
-Output goes under ``clicktrail.output.dir`` if the session sets it, else
+Output goes under ``spark.clicktrail.output.dir`` if the session sets it, else
 under ``<spark.checkpoint.dir>/clicktrail``: a folder every executor shares
 on a cluster. Nothing here deletes data: tables are overwritten in place, or
 grow by versions whose commit record is written only after their data, so a
@@ -19,14 +19,14 @@ from pyspark.sql import types as T
 
 def shared_root(spark: SparkSession) -> str:
     """Root folder for tables and stream state, taken from the session settings."""
-    root = spark.conf.get("clicktrail.output.dir", None)
+    root = spark.conf.get("spark.clicktrail.output.dir", None)
     if root:
         return root.rstrip("/")
     ck = spark.conf.get("spark.checkpoint.dir", None)
     if not ck:
         ck = spark.sparkContext.getCheckpointDir()
     if not ck:
-        raise RuntimeError("set spark.checkpoint.dir (or clicktrail.output.dir) to a folder all executors share")
+        raise RuntimeError("set spark.checkpoint.dir (or spark.clicktrail.output.dir) to a folder all executors share")
     return ck.rstrip("/") + "/clicktrail"
 
 
@@ -42,6 +42,12 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/{job}/{tag}"
 
 
+def content_id(df: DataFrame) -> str:
+    """A name for the rows of ``df``, whatever their order: the same rows give the same name."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1] or 0}"
+
+
 def write_table(df: DataFrame, path: str, partition_by=(), dynamic: bool = False) -> DataFrame:
     """Overwrite the Parquet table at ``path`` with ``df`` and return it read back.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.schema import EVENT_COLUMNS, SchemaMismatchError, validate_events
+from clicktrail.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA, SchemaMismatchError, validate_events
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,18 +34,26 @@ def read_events_csv(
     """Load comma-separated event files that have a header line.
 
     Every field is read as text (no type inference, so ids such as ``007``
-    stay strings) and columns are taken by header name, so files whose
-    header orders the columns differently, or adds columns, load correctly.
+    stay strings; a quote inside a quoted field is doubled) and columns are
+    taken by each file's own header, so a folder may mix files that order the
+    columns differently or add some. A file without an event column raises
+    ``SchemaMismatchError``. Only first lines are read to group the files.
     ``eventTime`` is parsed with ``timestamp_format`` in the session time
     zone; a value that does not parse becomes NULL.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [c for c in EVENT_COLUMNS if c not in raw.columns]
-    if missing:
-        raise SchemaMismatchError(f"CSV header lacks event columns: {missing}")
-    return raw.select(
-        *[
-            F.try_to_timestamp(F.col(c), F.lit(timestamp_format)).alias(c) if c == "eventTime" else F.col(c)
-            for c in EVENT_COLUMNS
-        ]
-    )
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    if not groups:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    tables = []
+    for _, found in groups:
+        files = [unquote(f) for f in found]  # the metadata column holds them as URLs
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(files)
+        missing = [c for c in EVENT_COLUMNS if c not in raw.columns]
+        if missing:
+            raise SchemaMismatchError(f"CSV header of {files[0]} lacks event columns: {missing}")
+        time = F.try_to_timestamp("eventTime", F.lit(timestamp_format)).alias("eventTime")
+        tables.append(raw.select(*[time if c == "eventTime" else F.col(c) for c in EVENT_COLUMNS]))
+    return reduce(DataFrame.union, tables)

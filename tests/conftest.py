@@ -20,7 +20,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("clicktrail.output.dir", f"{scratch}/tables")
+        .config("spark.clicktrail.output.dir", f"{scratch}/tables")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

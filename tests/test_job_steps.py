@@ -40,13 +40,13 @@ def _sessions(df):
 @pytest.fixture()
 def own_output(spark):
     """A fresh output folder for one test, restoring the session's afterwards."""
-    before = spark.conf.get("clicktrail.output.dir", None)
-    spark.conf.set("clicktrail.output.dir", _folder())
+    before = spark.conf.get("spark.clicktrail.output.dir", None)
+    spark.conf.set("spark.clicktrail.output.dir", _folder())
     yield
     if before:
-        spark.conf.set("clicktrail.output.dir", before)
+        spark.conf.set("spark.clicktrail.output.dir", before)
     else:
-        spark.conf.unset("clicktrail.output.dir")
+        spark.conf.unset("spark.clicktrail.output.dir")
 
 
 def test_upsert_merges_arrivals_once_and_rerun_is_a_no_op(spark, own_output):
@@ -85,13 +85,13 @@ def test_daily_partitions_replace_only_days_in_the_run(spark, own_output):
     spark.createDataFrame(day1 + day2, EVENT_SCHEMA).write.parquet(f"{src}/click_events.parquet")
     first = batch.daily_session_partitions(spark, src)
     assert first.count() == 2
-    # Rerun on new input holding only day 2: day 1's folder stays as written.
+    # Rerun on new input holding only day 2: only its sessions are returned.
     spark.createDataFrame([("c", "p", "u", _at(86400 + 50), "view")] + day2, EVENT_SCHEMA).write.mode(
         "overwrite"
     ).parquet(f"{src}/click_events.parquet")
     second = batch.daily_session_partitions(spark, src)
     days = Counter((str(r.day), r.eventCount) for r in second.collect())
-    assert days == Counter({("2025-03-03", 2): 1, ("2025-03-04", 2): 1})
+    assert days == Counter({("2025-03-04", 2): 1})
 
 
 def test_incremental_days_equal_all_at_once_and_rerun(spark, own_output):
@@ -111,3 +111,30 @@ def test_incremental_days_equal_all_at_once_and_rerun(spark, own_output):
     whole = summarize_sessions(events.dropna(subset=["userId", "category", "eventTime"]), 300)
     assert got == _sessions(whole)
     assert _sessions(batch.incremental_daily_sessions(spark, src)) == got
+
+
+def test_new_arrivals_at_the_same_path_are_merged(spark, own_output):
+    src = _folder()
+    prior = "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, eventCount long"
+    spark.createDataFrame([("c", "u", _at(0), _at(10), 2)], prior).write.parquet(f"{src}/prior_sessions.parquet")
+    for seconds, total in ((100, 1), (5_000, 2), (5_000, 2)):
+        spark.createDataFrame([("c", "p", "u", _at(seconds), "view")], EVENT_SCHEMA).write.mode("overwrite").parquet(
+            f"{src}/event_arrivals.parquet"
+        )
+        assert batch.upsert_sessions_store(spark, src).count() == total
+
+
+def test_csv_folder_with_different_headers(spark):
+    from pathlib import Path
+
+    from clicktrail.functions.schema import SchemaMismatchError
+    from clicktrail.sources.tables import read_events_csv
+
+    src = Path(_folder())
+    (src / "a.csv").write_text('category,product,userId,eventTime,eventType\nc,"a ""big"", red one",007,2025-03-03 00:00:01,view\n')
+    (src / "b.csv").write_text("userId,eventTime,category,product,eventType,referrer\n008,2025-03-03 00:00:02,d,q,click,mail\n")
+    rows = sorted((r.category, r["product"], r.userId, r.eventType) for r in read_events_csv(spark, str(src)).collect())
+    assert rows == [("c", 'a "big", red one', "007", "view"), ("d", "q", "008", "click")]
+    (src / "c.csv").write_text("category,product\nc,p\n")
+    with pytest.raises(SchemaMismatchError):
+        read_events_csv(spark, str(src))

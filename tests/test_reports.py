@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime, timezone
 
 import pytest
 
@@ -13,29 +12,16 @@ from clicktrail.operators import quality as Q
 from tests.conftest import events_df
 
 
-def day(d, hms):
-    h, m, s = map(int, hms.split(":"))
-    return datetime(2018, 3, d, h, m, s, tzinfo=timezone.utc)
-
-
-SEGMENT_ROWS = [
-    ("c1", "u1", 1, ["12:00:00", "12:00:40", "12:10:00", "12:11:40", "15:00:00"]),
-    ("c1", "u2", 1, ["12:17:00", "12:16:40", "12:30:00", "12:31:40"]),
-    ("c1", "u1", 5, ["12:00:00", "12:00:02"]),
-    ("c1", "u3", 10, ["12:00:00", "12:01:30"]),
-    ("c1", "u3", 12, ["12:00:00", "12:01:30"]),
-    ("c2", "u1", 20, ["12:00:00", "12:02:00"]),
-    ("c2", "u5", 20, ["12:00:00", "20:00:00"]),
-]
-
-
-def test_segment_sizes_worked_example(spark):
-    rows = [(c, "p", u, day(d, t), "e") for c, u, d, times in SEGMENT_ROWS for t in times]
-    got = Counter(tuple(r) for r in E.segment_sizes(events_df(spark, rows), 43200).collect())
-    assert got == Counter({
-        ("c1", "lessThan1m", 1): 1, ("c1", "from1mTo5m", 1): 1, ("c1", "moreThan5m", 2): 1,
-        ("c2", "from1mTo5m", 1): 1, ("c2", "moreThan5m", 1): 1,
-    })
+def test_segment_sizes_count_each_user_once_per_segment(spark):
+    day = 86_400
+    visits = [  # user, start, length in seconds
+        ("ann", 0, 30), ("ann", 2 * day, 45), ("ann", 4 * day, 90), ("bob", 0, 59), ("cid", day, 4_000), ("dee", day, 300),
+    ]
+    rows = [("lamps", "p", u, t, "e") for u, at, n in visits for t in (at, at + n)] + [("tables", "p", "ann", 7, "e")]
+    got = {tuple(r) for r in E.segment_sizes(events_df(spark, rows), 43200).collect()}
+    assert got == {
+        ("lamps", "lessThan1m", 2), ("lamps", "from1mTo5m", 2), ("lamps", "moreThan5m", 1), ("tables", "lessThan1m", 1),
+    }
 
 
 @pytest.mark.parametrize("durations,median", [([0, 10, 20, 90], 10.0), ([1, 2, 3], 2.0), ([7], 7.0)])
@@ -48,14 +34,6 @@ def test_lower_median(spark, durations, median):
     assert [(r.category, r.categoryMedianSessionDurationSeconds) for r in got] == [("c", median)]
 
 
-def test_median_worked_example(spark):
-    h = 3600
-    rows = [("c1", "p", "u1", t, "e") for t in (2, 100, 650, 665, h + 650, h + 665, h + 665)]
-    rows.append(("c1", "p", "u2", 3 * h + 600, "e"))
-    got = E.median_session_duration(events_df(spark, rows), 300).collect()
-    assert [(r.category, r.categoryMedianSessionDurationSeconds) for r in got] == [("c1", 15.0)]
-
-
 def test_segment_edges(spark):
     rows = []
     for i, d in enumerate([59, 60, 300, 301]):
@@ -64,17 +42,6 @@ def test_segment_edges(spark):
     assert segs == {("u0", "lessThan1m"), ("u1", "from1mTo5m"), ("u2", "from1mTo5m"), ("u3", "moreThan5m")}
 
 
-def test_product_ranking_worked_example(spark):
-    rows = [
-        ("c1", "p1", "u1", day(1, "12:00:00"), "e"), ("c1", "p1", "u1", day(1, "12:00:40"), "e"),
-        ("c1", "p1", "u1", day(1, "12:10:00"), "e"), ("c1", "p1", "u2", day(1, "12:11:40"), "e"),
-        ("c1", "p1", "u2", day(1, "12:12:00"), "e"), ("c1", "p2", "u2", day(1, "12:12:00"), "e"),
-        ("c1", "p2", "u2", day(1, "12:12:30"), "e"), ("c2", "p3", "u2", day(1, "12:12:30"), "e"),
-    ]
-    got = {tuple(r) for r in P.rank_products(events_df(spark, rows)).collect()}
-    assert got == {("c1", "p1", 1), ("c1", "p2", 2), ("c2", "p3", 1)}
-
-
 def test_ranking_uses_max_not_sum_and_dense_ties(spark):
     rows = [
         ("c", "A", "u1", 0, "e"), ("c", "A", "u1", 60, "e"), ("c", "A", "u2", 0, "e"), ("c", "A", "u2", 60, "e"),

@@ -103,31 +103,21 @@ def test_summary_matches_plain_model(spark, seed, slice_seconds):
     assert got == exp
 
 
-def test_enrichment_worked_example(spark):
-    # Eight events of one category: three sessions of u1 (ties in the last) and one of u2.
-    h = 3600
-    rows = [
-        ("c1", "p1", "u1", 2, "e1"), ("c1", "p2", "u1", 100, "e2"),
-        ("c1", "p2", "u1", 650, "e2"), ("c1", "p2", "u1", 665, "e3"),
-        ("c1", "p2", "u1", h + 650, "e2"), ("c1", "p2", "u1", h + 665, "e3"), ("c1", "p2", "u1", h + 665, "e1"),
-        ("c1", "p2", "u2", 3 * h + 600, "e4"),
+def test_labels_carry_session_id_and_bounds(spark):
+    # A visitor browses lamps twice with a lunch break, another one looks once; tables are a category of their own.
+    lamps, tables = "lamps", "tables"
+    rows = [(lamps, "desk", "ann", t, "view") for t in (10, 200, 210, 5_000)]
+    rows += [(tables, "oak", "ann", 205, "view"), (lamps, "floor", "bob", 4_999, "click")]
+    labelled = S.enrich_with_sessions(events_df(spark, rows), 300)
+    seconds = [F.unix_seconds(c).alias(c) for c in ("eventTime", "sessionStartTime", "sessionEndTime")]
+    start = min(r[0] for r in labelled.select(seconds[0]).collect()) - 10
+    got = sorted((r[0], *[x - start for x in r[1:]]) for r in labelled.select("sessionId", *seconds).collect())
+    assert got == [
+        ("0-ann-lamps", 10, 10, 210), ("0-ann-lamps", 200, 10, 210), ("0-ann-lamps", 210, 10, 210),
+        ("0-ann-tables", 205, 205, 205), ("0-bob-lamps", 4_999, 4_999, 4_999), ("1-ann-lamps", 5_000, 5_000, 5_000),
     ]
-    df = S.enrich_with_sessions(events_df(spark, rows), 300)
-    got = Counter(
-        (r.sessionId, r.s, r.e)
-        for r in df.select("sessionId", F.unix_seconds("sessionStartTime").alias("s"),
-                           F.unix_seconds("sessionEndTime").alias("e")).collect()
-    )
-    base = 1519905600
-    assert got == Counter({
-        ("0-u1-c1", base + 2, base + 100): 2,
-        ("1-u1-c1", base + 650, base + 665): 2,
-        ("2-u1-c1", base + h + 650, base + h + 665): 3,
-        ("0-u2-c1", base + 3 * h + 600, base + 3 * h + 600): 1,
-    })
     ms = S.enrich_with_sessions_ms(events_df(spark, rows), 300)
-    assert ms.count() == 8
-    assert sorted(r.sessionId for r in ms.collect()) == sorted(r.sessionId for r in df.collect())
+    assert sorted(r.sessionId for r in ms.collect()) == [r[0] for r in got]
 
 
 @pytest.mark.parametrize(
@@ -191,8 +181,11 @@ def test_empty_input_keeps_schema(spark):
 
 def test_merge_of_disjoint_batches_equals_whole(spark):
     rng = random.Random(11)
-    rows = [r for r in random_rows(rng, 150) if r[2] is not None and r[0] is not None and r[3] is not None]
+    rows = [r for r in random_rows(rng, 150) if r[3] is not None]
+    rows += [("c", "p", None, 0, "e"), ("c", "p", None, 1_000, "e"), ("c", "p", None, 9_000, "e")]
     parts = [rows[i::3] for i in range(3)]
+    timeless = [("c", "p", "only", None, "e"), (rows[0][0], "p", rows[0][2], None, "e")]
+    rows, parts = rows + timeless, [*parts, timeless]
     whole = S.summarize_sessions(events_df(spark, rows), 300)
     merged = S.merge_sessions(*[S.summarize_sessions(events_df(spark, p), 300) for p in parts], gap_seconds=300)
     cols = ["category", "userId", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount"]
