@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_and_decisions_take_effect(spark, data_dir, tmp_path):
-    if "TOKENIZER_DIR" not in __import__("os").environ:
+    if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     source = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{source}/documents.parquet")
