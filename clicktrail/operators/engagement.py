@@ -25,7 +25,7 @@ from clicktrail.functions.columns import (
 )
 from clicktrail.functions.schema import validate_events
 from clicktrail.operators.products import rank_products
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, null_safe_join, summarize_sessions
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, label_rows, null_safe_join, summarize_sessions
 
 SEGMENT_GAP_SECONDS = 12 * 60 * 60
 
@@ -264,3 +264,88 @@ def engagement_report(
         *[F.coalesce(F.col(f"seg{i}"), F.lit(0)).cast("long").alias(f"seg{i}") for i in (1, 2, 3)],
         F.coalesce("topProducts", F.array().cast("array<string>")).alias("topProducts"),
     )
+
+
+def session_funnel(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per category, how many sessions view something and later add to the cart or purchase.
+
+    A step counts only if it happens after some view of the same session;
+    equal times, and events without a time, are not after. A purchase counts
+    with or without a cart step.
+    """
+    validate_events(events)
+    rows = events.select("userId", "category", "eventTime", "eventType")
+    kind, time = F.col("eventType"), F.col("eventTime")
+    steps = (
+        label_rows(events, rows, gap_seconds)
+        .groupBy("category", "userId", "ordinal")
+        .agg(
+            F.count(F.when(kind == "view", True)).alias("views"),
+            F.min(F.when(kind == "view", time)).alias("firstView"),
+            F.max(F.when(kind == "add_to_cart", time)).alias("lastCart"),
+            F.max(F.when(kind == "purchase", time)).alias("lastPurchase"),
+        )
+    )
+    per_category = steps.groupBy("category").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("views") > 0).alias("viewSessions"),
+        F.count_if(F.col("lastCart") > F.col("firstView")).alias("cartSessions"),
+        F.count_if(F.col("lastPurchase") > F.col("firstView")).alias("purchaseSessions"),
+    )
+    return per_category.select(
+        "*",
+        (F.col("cartSessions") / F.col("sessions")).alias("cartShare"),
+        (F.col("purchaseSessions") / F.col("sessions")).alias("purchaseShare"),
+    )
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Per category and week of a user's first event there, the share of users back in each later week.
+
+    Weeks start on Monday, UTC. Events shrink to one row per user and active
+    week before any window sees them.
+    """
+    validate_events(events)
+    monday = F.next_day(F.date_sub(utc_day("eventTime"), 7), "Mon")
+    active = (
+        events.dropna(subset=["userId", "eventTime"]).select("category", "userId", monday.alias("week")).distinct()
+    )
+    cohort = F.min("week").over(Window.partitionBy("category", "userId"))
+    weeks = (
+        active.withColumn("cohortWeek", cohort)
+        .groupBy("category", "cohortWeek", (F.date_diff("week", "cohortWeek") / 7).cast("int").alias("weeksLater"))
+        .agg(F.count(F.lit(1)).alias("activeUsers"))
+    )
+    users = F.max(F.when(F.col("weeksLater") == 0, F.col("activeUsers"))).over(
+        Window.partitionBy("category", "cohortWeek")
+    )
+    return weeks.withColumn("cohortUsers", users).select(
+        "category",
+        "cohortWeek",
+        "weeksLater",
+        "cohortUsers",
+        "activeUsers",
+        (F.col("activeUsers") / F.col("cohortUsers")).alias("retention"),
+    )
+
+
+def rolling_active_users(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per category and UTC day, exact distinct users of that day and of the ``days`` days ending with it.
+
+    Each user's active day counts for itself and the days after it, up to the
+    table's last day, so a day without events of its own still has a row.
+    """
+    validate_events(events)
+    active = (
+        events.dropna(subset=["userId", "eventTime"])
+        .select("category", "userId", utc_day("eventTime").alias("active"))
+        .distinct()
+    )
+    last_day = events.filter(F.col("userId").isNotNull()).agg(utc_day(F.max("eventTime"))).scalar()
+    counted = active.select(
+        "category", "userId", "active", F.explode(F.sequence("active", F.date_add("active", days - 1))).alias("day")
+    ).filter(F.col("day") <= last_day)
+    per_user = counted.groupBy("category", "day", "userId").agg(F.max(F.col("active") == F.col("day")).alias("today"))
+    return per_user.groupBy("category", "day").agg(
+        F.count_if("today").alias("dailyUsers"), F.count(F.lit(1)).alias("weeklyUsers")
+    )

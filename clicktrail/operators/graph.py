@@ -64,7 +64,8 @@ def product_transition_rank(
     persisted every iteration and checkpointed to the session's checkpoint
     folder every ``checkpoint_every`` iterations, which cuts the lineage.
     Iteration stops once no score moves by more than ``tolerance`` of its
-    value. Columns: product, score (scores sum to 1).
+    value; if ``max_iterations`` do not get there, an error is raised rather
+    than returning unsettled scores. Columns: product, score (scores sum to 1).
     """
     from pyspark import StorageLevel
 
@@ -116,5 +117,5 @@ def product_transition_rank(
         ranks.unpersist()
         ranks = new
         if moved is not None and moved < tolerance:
-            break
-    return ranks.select("product", "score")
+            return ranks.select("product", "score")
+    raise RuntimeError(f"product scores still move by {moved} of their value after {max_iterations} iterations")

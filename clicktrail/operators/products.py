@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import elapsed_seconds, epoch_seconds, utc_day
+from clicktrail.functions.columns import elapsed_seconds, epoch_seconds, segment_of, utc_day
 from clicktrail.functions.schema import validate_events
 from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals, label_rows
 
@@ -76,6 +76,57 @@ def rank_products_by_session_dwell(events: DataFrame, gap_seconds: int = DEFAULT
     return dense_rank_within(scores, ["category"], "score").select("category", "product", "score", "rank")
 
 
+def product_dwell_by_segment(events: DataFrame, gap_seconds: int = 43200) -> DataFrame:
+    """Longest single-user dwell per product within one session, split by how long that session was.
+
+    Shows whether a product holds people in quick visits or only in long ones.
+    Sessions without any time count as long, and their dwell is NULL.
+    """
+    validate_events(events)
+    rows = events.select("userId", "category", "product", "eventTime")
+    labelled = label_rows(events, rows, gap_seconds, bounds=True)
+    per_session = labelled.groupBy("category", "userId", "ordinal", "product").agg(
+        elapsed_seconds(F.min("eventTime"), F.max("eventTime")).alias("__dwell"),
+        elapsed_seconds(F.min("sessionStartTime"), F.max("sessionEndTime")).alias("__length"),
+    )
+    return per_session.groupBy("category", "product", segment_of("__length").alias("segment")).agg(
+        F.max("__dwell").alias("productSpentTimeSeconds")
+    )
+
+
+def purchase_last_view(events: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Every purchase with the buyer's last earlier view of the product, and the seconds between.
+
+    Rows of one buyer and product are ordered per time slice, and each slice
+    takes over the last view of the slices before it, so no window holds a
+    busy account's whole history. Purchases without a category, product, user
+    or time are left out; a view at the very time of the purchase does not count.
+    """
+    validate_events(events)
+    item = ["category", "product", "userId"]
+    known = events.dropna(subset=[*item, "eventTime"])
+    views = known.filter(F.col("eventType") == "view").select(*item, "eventTime").distinct()
+    bought = known.filter(F.col("eventType") == "purchase").select(*item, "eventTime")
+    rows = (
+        views.withColumn("__view", F.col("eventTime"))
+        .unionByName(bought.withColumn("__view", F.lit(None).cast("timestamp")))
+        .withColumn("__us", F.unix_micros("eventTime"))
+        .withColumn("__slice", F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)))
+    )
+    earlier = Window.partitionBy(*item, "__slice").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
+    here = rows.withColumn("__last", F.max("__view").over(earlier)).filter(F.col("__view").isNull())
+    before = Window.partitionBy(*item).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*item, "__slice")
+        .agg(F.max("__view").alias("__latest"))
+        .select(*item, "__slice", F.max("__latest").over(before).alias("__carried"))
+    )
+    last = F.coalesce("__last", "__carried")
+    return here.join(carried, [*item, "__slice"]).select(
+        *item, "eventTime", last.alias("lastViewTime"), elapsed_seconds(last, "eventTime").alias("secondsToPurchase")
+    )
+
+
 def rank_products_per_day(events: DataFrame) -> DataFrame:
     """Per UTC day, rank each category's products by longest single-user dwell that day."""
     validate_events(events)

@@ -18,12 +18,11 @@ How the work is laid out, so that one hot pair cannot sink a single task:
    slice) are stitched across slices by a second window per pair. A pair
    holds at most (its time span / timeout + its slices) pieces, however many
    events it has. Session summaries come straight from the pieces.
-4. Each slice receives the list of its runs with their session ordinal and
-   bounds (a bounded list), joined inside the slice partitioning, so only
-   these small lists move; every tick then reads its own run's entry.
-5. Labels go back to events by an equi-join on (pair, tick), which again
-   spreads every pair over all tasks; AQE's skew-join handling splits any
-   partition that is still oversized (for example many rows without a time).
+4. Every run, with its session's ordinal and bounds, is written once for each
+   minute it touches, and events join their run on (pair, minute). Even the
+   busiest pair is spread over all tasks by its minutes, events are read and
+   shuffled once, and nothing is computed per tick a second time. Rows
+   without a time are dealt over a fixed number of parts instead of minutes.
 
 Rules shared by all operators here (NULL handling follows SQL grouping, where
 NULL keys form groups of their own):
@@ -50,6 +49,7 @@ from clicktrail.functions.schema import SESSION_COLUMNS, validate_events
 KEYS = ("userId", "category")
 DEFAULT_GAP_SECONDS = 300
 DEFAULT_SLICE_SECONDS = 3600
+LABEL_SECONDS = 60
 _UNITS_PER_SECOND = {"s": 1, "ms": 1000}
 
 SESSION_TABLE_COLUMNS = (
@@ -92,15 +92,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, on, how: str = "inner") ->
 # A tick key for rows without a time; floored epoch units never reach it.
 _NO_TICK = -(2**63)
 
+# Parts that a pair's rows without a time are dealt over; no minute reaches their numbers.
+_UNTIMED_PARTS = 64
+_FIRST_UNTIMED_PART = -(2**60)
+
 
 def _surrogates(keys):
     """Non-NULL stand-ins for the keys: (value or '', value is NULL) per key.
 
-    Windows and joins partition on these plain columns, so a join on them
-    reuses the partitioning a window already made, and NULL keys still form
-    groups of their own. Every key column of the plan is provably non-NULL,
-    so the optimizer infers no extra filters and the repeated subplans stay
-    identical, which lets Spark reuse their shuffles.
+    Windows and joins partition on these plain columns, so that NULL keys form
+    groups of their own and still meet in an ordinary equi-join.
     """
     cols = []
     for k in keys:
@@ -124,18 +125,17 @@ def _with_tick(df: DataFrame, precision: str, keys) -> DataFrame:
 
 
 class _Sessionized:
-    """Ticks and pieces of one sessionization; see the module docstring.
+    """The runs of one sessionization; see the module docstring.
 
-    ``ticks``: one row per distinct (pair, tick) with ``__slice`` and
-    ``__local`` (run number inside the slice), partitioned by (pair, slice).
-    ``pieces``: one row per run inside a slice, with its session ``ordinal``,
-    its bounds and its row count.
+    ``pieces``: one row per run inside a slice, with its session ordinal, its
+    first and last tick, its bounds and its row count.
     """
 
     def __init__(self, events: DataFrame, gap_seconds: int, precision: str, slice_seconds: int, keys):
         units = _UNITS_PER_SECOND[precision]
         gap = gap_seconds * units
         self.keys = tuple(keys)
+        self.precision = precision
         sur = _surrogate_names(keys)
         self.sur = sur
         key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in keys])
@@ -177,7 +177,6 @@ class _Sessionized:
                 F.coalesce(stitch.cast("long"), F.lit(0))
             ),
         ).withColumn("__ord", F.coalesce(F.sum("__brk").over(w_pair.rowsBetween(*upto_here)), F.lit(0)))
-        self.ticks = t.drop("__brk")
         self.pieces = pieces.drop("__brk")
 
     def sessions(self) -> DataFrame:
@@ -195,35 +194,43 @@ class _Sessionized:
             .withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime"))
         )
 
-    def tick_labels(self, bounds: bool) -> DataFrame:
-        """(surrogates, ``__tk``) -> ``ordinal`` [and session bounds] for every tick.
+    def label(self, rows: DataFrame, bounds: bool, distinct_on=None) -> DataFrame:
+        """``rows`` with the ``ordinal`` [and bounds] of the session that holds their time.
 
-        Only per-slice rows move: each slice gets the list of its runs with
-        their session ordinal (and session bounds), at most
-        slice / timeout + 1 entries, and every tick picks its run's entry by
-        its run number. The tick table keeps the partitioning of the slice
-        window, so the join shuffles only the per-slice lists.
+        Runs of a pair are disjoint in time, so each row meets exactly one.
+        ``distinct_on`` (columns besides the keys) keeps one row per distinct
+        time and value, inside the join's partitions and without a shuffle.
         """
         sur = self.sur
-        pieces = self.pieces
-        fields = ["__local", "__ord"]
+        width = LABEL_SECONDS * _UNITS_PER_SECOND[self.precision]
+        runs = self.pieces
+        key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in self.keys])
+        labels = [F.when(key_null, F.lit(None).cast("long")).otherwise(F.col("__ord")).alias("ordinal")]
         if bounds:
             # Runs of one session lie in one pair's partition already.
             w_session = Window.partitionBy(*sur, "__ord")
-            pieces = pieces.withColumn("sessionStartTime", F.min("__first").over(w_session)).withColumn(
+            runs = runs.withColumn("sessionStartTime", F.min("__first").over(w_session)).withColumn(
                 "sessionEndTime", F.max("__last").over(w_session)
             )
-            fields += ["sessionStartTime", "sessionEndTime"]
-        per_slice = pieces.groupBy(*sur, "__slice").agg(
-            F.array_sort(F.collect_list(F.struct(*fields))).alias("__runs")
+            labels += ["sessionStartTime", "sessionEndTime"]
+        first_part = F.lit(_FIRST_UNTIMED_PART).cast("long")
+        touched = F.when(
+            F.col("__t0") == F.lit(_NO_TICK), F.sequence(first_part, first_part + F.lit(_UNTIMED_PARTS - 1))
+        ).otherwise(F.sequence(F.floor(F.col("__t0") / width), F.floor(F.col("__t1") / width)))
+        runs = runs.select(*sur, "__t0", "__t1", *labels, F.explode(touched).alias("__at"))
+
+        others = distinct_on or [c for c, kind in rows.dtypes if kind == "string" and c not in self.keys]
+        part = F.pmod(F.xxhash64(*others), F.lit(_UNTIMED_PARTS)) if others else F.lit(0)
+        at = F.when(F.col("__tk") == F.lit(_NO_TICK), first_part + part).otherwise(F.floor(F.col("__tk") / width))
+        out = (
+            _with_tick(rows, self.precision, self.keys)
+            .withColumn("__at", at)
+            .join(runs, [*sur, "__at"])
+            .filter(F.col("__tk").between(F.col("__t0"), F.col("__t1")))
         )
-        j = self.ticks.join(per_slice, [*sur, "__slice"])
-        run = F.element_at(F.col("__runs"), (F.col("__local") + 1).cast("int"))
-        key_null = reduce(lambda a, b: a | b, [F.col(f"__n_{k}") for k in self.keys])
-        cols = [*sur, "__tk", F.when(key_null, F.lit(None).cast("long")).otherwise(run["__ord"]).alias("ordinal")]
-        if bounds:
-            cols += [run["sessionStartTime"].alias("sessionStartTime"), run["sessionEndTime"].alias("sessionEndTime")]
-        return j.select(*cols)
+        if distinct_on:
+            out = out.dropDuplicates([*sur, "__at", "__tk", *distinct_on])
+        return out.drop(*sur, "__at", "__tk", "__t0", "__t1")
 
 
 def session_table(
@@ -239,10 +246,7 @@ def session_table(
 
 
 def _label_rows(events: DataFrame, gap_seconds, precision, slice_seconds, keys, bounds: bool) -> DataFrame:
-    sz = _Sessionized(events, gap_seconds, precision, slice_seconds, keys)
-    labels = sz.tick_labels(bounds)
-    rows = _with_tick(events, precision, keys)
-    return rows.join(labels, [*sz.sur, "__tk"]).drop(*sz.sur, "__tk")
+    return _Sessionized(events, gap_seconds, precision, slice_seconds, keys).label(events, bounds)
 
 
 def label_rows(
@@ -253,21 +257,17 @@ def label_rows(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     keys=KEYS,
     distinct_on=None,
+    bounds: bool = False,
 ) -> DataFrame:
     """``rows`` (which carry the keys and ``eventTime``) with the session
-    ``ordinal`` that the sessions of ``events`` give their time.
+    ``ordinal`` [and bounds] that the sessions of ``events`` give their time.
 
     Lets a job session all events but label only the rows it needs.
     ``distinct_on`` (columns besides the keys) keeps one row per distinct
     value; the duplicates are dropped inside the join's partitions, which
     are already keyed by pair and time, so no extra shuffle is needed.
     """
-    sz = _Sessionized(events, gap_seconds, precision, slice_seconds, keys)
-    labels = sz.tick_labels(bounds=False)
-    out = _with_tick(rows, precision, keys).join(labels, [*sz.sur, "__tk"])
-    if distinct_on:
-        out = out.dropDuplicates([*sz.sur, "__tk", *distinct_on])
-    return out.drop(*sz.sur, "__tk")
+    return _Sessionized(events, gap_seconds, precision, slice_seconds, keys).label(rows, bounds, distinct_on)
 
 
 def assign_session_ordinals(
@@ -458,19 +458,13 @@ def cross_category_sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SE
     clean = events.dropna(subset=["userId", "eventTime"])
     keys = ("userId",)
     sz = _Sessionized(clean, gap_seconds, "s", DEFAULT_SLICE_SECONDS, keys)
-    sessions = sz.sessions()
-    labels = sz.tick_labels(bounds=False).select(*sz.sur, "__tk", "ordinal")
-    seen = (
-        _with_tick(clean.select("userId", "category", "eventTime").dropna(subset=["category"]), "s", keys)
-        .select(*sz.sur, "__tk", "category")
-        .distinct()
-    )
+    seen = clean.dropna(subset=["category"]).select("userId", "category", "eventTime")
     cats = (
-        seen.join(labels, [*sz.sur, "__tk"])
-        .groupBy(*sz.sur, "ordinal")
+        sz.label(seen, bounds=False, distinct_on=["category"])
+        .groupBy("userId", "ordinal")
         .agg(F.sort_array(F.collect_set("category")).alias("categories"))
     )
-    sessions = sessions.join(cats, [*sz.sur, "ordinal"], "left")
+    sessions = sz.sessions().drop(*sz.sur).join(cats, ["userId", "ordinal"], "left")
     return (
         sessions.select(
             "userId",

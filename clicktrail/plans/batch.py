@@ -345,9 +345,34 @@ def category_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.engagement_report(_events(spark, folder))
 
 
+def session_funnel_by_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sessions per category that reach the cart or a purchase after a view."""
+    return engagement.session_funnel(_events(spark, folder), 300)
+
+
+def weekly_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each week's new users per category who are back in later weeks."""
+    return engagement.weekly_retention(_events(spark, folder))
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per category and day, for the day and the seven days up to it."""
+    return engagement.rolling_active_users(_events(spark, folder), 7)
+
+
 # --- products -------------------------------------------------------------
 
 
+def product_dwell_per_session_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest single-user dwell per product and session-length segment, 12-hour timeout."""
+    return products.product_dwell_by_segment(_events(spark, folder), 43200)
+
+
+def purchase_last_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the buyer's last earlier view of the product."""
+    return products.purchase_last_view(_events(spark, folder))
+
+
 def user_product_dwell(spark: SparkSession, folder: str) -> DataFrame:
     """First-to-last seconds per user on each product."""
     return products.user_product_dwell(_events(spark, folder))

@@ -369,3 +369,68 @@ EVENT_SESSION_IDS_SQL = _sessions(300) + """
 SELECT category, product, userId, eventTime, eventType,
        ordinal::VARCHAR || '-' || userId || '-' || category AS sessionId
 FROM o"""
+
+SESSION_FUNNEL_SQL = "WITH " + _ORDINALS.format(gap=300, source="click_events") + """, steps AS (
+  SELECT category, userId, ordinal,
+         coalesce(bool_or(eventType = 'view'), false) AS viewed,
+         min(eventTime) FILTER (eventType = 'view') AS firstView,
+         max(eventTime) FILTER (eventType = 'add_to_cart') AS lastCart,
+         max(eventTime) FILTER (eventType = 'purchase') AS lastPurchase
+  FROM o GROUP BY ALL
+), n AS (
+  SELECT category, count(*) AS sessions, count(*) FILTER (viewed) AS viewSessions,
+         count(*) FILTER (lastCart > firstView) AS cartSessions,
+         count(*) FILTER (lastPurchase > firstView) AS purchaseSessions
+  FROM steps GROUP BY category
+)
+SELECT *, cartSessions / sessions AS cartShare, purchaseSessions / sessions AS purchaseShare FROM n"""
+
+PRODUCT_DWELL_PER_SEGMENT_SQL = _sessions(43200) + """, d AS (
+  SELECT category, userId, ordinal, product,
+         epoch_us(max(eventTime)) // 1000000 - epoch_us(min(eventTime)) // 1000000 AS dwell
+  FROM o GROUP BY ALL
+)
+SELECT d.category, d.product, """ + _SEGMENT + """ AS segment, max(dwell) AS productSpentTimeSeconds
+FROM d JOIN sess ON d.category IS NOT DISTINCT FROM sess.category
+  AND d.userId IS NOT DISTINCT FROM sess.userId AND d.ordinal IS NOT DISTINCT FROM sess.ordinal
+GROUP BY ALL"""
+
+PURCHASE_LAST_VIEW_SQL = """
+WITH p AS (
+  SELECT row_number() OVER () AS id, category, product, userId, eventTime FROM click_events
+  WHERE eventType = 'purchase' AND category IS NOT NULL AND product IS NOT NULL AND userId IS NOT NULL
+    AND eventTime IS NOT NULL
+), m AS (
+  SELECT p.*, (SELECT max(v.eventTime) FROM click_events v
+               WHERE v.eventType = 'view' AND v.category = p.category AND v.product = p.product
+                 AND v.userId = p.userId AND v.eventTime < p.eventTime) AS lastViewTime
+  FROM p
+)
+SELECT category, product, userId, eventTime, lastViewTime,
+       epoch_us(eventTime) // 1000000 - epoch_us(lastViewTime) // 1000000 AS secondsToPurchase
+FROM m"""
+
+WEEKLY_RETENTION_SQL = """
+WITH e AS (
+  SELECT DISTINCT category, userId, date_trunc('week', eventTime)::DATE AS week FROM click_events
+  WHERE userId IS NOT NULL AND eventTime IS NOT NULL
+), c AS (
+  SELECT category, userId, min(week) AS cohortWeek FROM e GROUP BY ALL
+), size AS (
+  SELECT category, cohortWeek, count(*) AS cohortUsers FROM c GROUP BY ALL
+), a AS (
+  SELECT c.category, c.cohortWeek, ((e.week - c.cohortWeek) // 7)::INT AS weeksLater, count(*) AS activeUsers
+  FROM e JOIN c ON e.userId = c.userId AND e.category IS NOT DISTINCT FROM c.category GROUP BY ALL
+)
+SELECT a.category, a.cohortWeek, weeksLater, cohortUsers, activeUsers, activeUsers / cohortUsers AS retention
+FROM a JOIN size ON a.cohortWeek = size.cohortWeek AND a.category IS NOT DISTINCT FROM size.category"""
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH e AS (
+  SELECT DISTINCT category, userId, eventTime::DATE AS d FROM click_events
+  WHERE userId IS NOT NULL AND eventTime IS NOT NULL
+), days AS (
+  SELECT unnest(generate_series((SELECT min(d) FROM e), (SELECT max(d) FROM e), INTERVAL 1 DAY))::DATE AS day
+)
+SELECT category, day, count(DISTINCT userId) FILTER (d = day) AS dailyUsers, count(DISTINCT userId) AS weeklyUsers
+FROM days JOIN e ON e.d BETWEEN day - 6 AND day GROUP BY ALL"""

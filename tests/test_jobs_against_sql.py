@@ -35,6 +35,23 @@ CASES = [
     (batch.product_transition_counts, batch_sql.PRODUCT_TRANSITIONS_SQL),
     (batch.co_session_product_pairs, batch_sql.CO_SESSION_PAIRS_SQL),
     (batch.user_session_history, batch_sql.USER_SESSION_HISTORY_SQL),
+    (batch.session_funnel_by_event_type, batch_sql.SESSION_FUNNEL_SQL),
+    (batch.product_dwell_per_session_segment, batch_sql.PRODUCT_DWELL_PER_SEGMENT_SQL),
+    (batch.purchase_last_view, batch_sql.PURCHASE_LAST_VIEW_SQL),
+    (batch.weekly_user_retention, batch_sql.WEEKLY_RETENTION_SQL),
+    (batch.rolling_active_users, batch_sql.ROLLING_ACTIVE_USERS_SQL),
+    (batch.event_session_ids, batch_sql.EVENT_SESSION_IDS_SQL),
+    (batch.daily_segment_sizes, batch_sql.DAILY_SEGMENT_SIZES_SQL),
+    (batch.bounce_rate_per_category, batch_sql.BOUNCE_RATE_SQL),
+    (batch.product_unique_users, batch_sql.PRODUCT_UNIQUE_USERS_SQL),
+    (batch.user_span_segments, batch_sql.USER_SPAN_SEGMENTS_SQL),
+    (batch.deduplicate_events, batch_sql.DEDUPLICATED_EVENTS_SQL),
+    (batch.category_engagement_report, batch_sql.ENGAGEMENT_REPORT_SQL),
+    (batch.event_null_profile, batch_sql.EVENT_NULL_PROFILE_SQL),
+    (batch.duplicate_event_report, batch_sql.DUPLICATE_EVENTS_SQL),
+    (batch.session_id_collisions, batch_sql.SESSION_ID_COLLISIONS_SQL),
+    (batch.product_rank_per_day, batch_sql.PRODUCT_RANK_PER_DAY_SQL),
+    (batch.event_type_mix_per_category, batch_sql.EVENT_TYPE_MIX_SQL),
     (batch.arrival_lateness_by_batch, arrivals_sql.LATENESS_BY_BATCH_SQL),
     (batch.load_event_csv, landing_sql.LANDED_EVENTS_SQL),
     (batch.csv_quarantine, landing_sql.QUARANTINE_SQL),

@@ -50,6 +50,15 @@ def test_windows_over_ticks_are_split_by_time_slice(no_aqe):
     assert all("__slice" in line for line in tick_windows)
 
 
+def test_labelling_reads_events_twice_and_aggregates_ticks_once(no_aqe, tmp_path):
+    path = str(tmp_path / "events")
+    events_df(no_aqe, _rows()).write.parquet(path)
+    plan = _plan(S.enrich_with_sessions(no_aqe.read.parquet(path)))
+    assert plan.count("FileScan parquet") == 2
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len([e for e in exchanges if "__tk" in e]) == 1
+
+
 def test_top_n_limits_each_window_partition(no_aqe):
     plan = _plan(P.rank_products(events_df(no_aqe, _rows()), top_n=3))
     assert "WindowGroupLimit" in plan
