@@ -55,7 +55,7 @@ def engagement_clusters(
         F.log1p("sessions").alias("f_sessions"),
         F.log1p("meanSessionSeconds").alias("f_length"),
         F.log1p("products").alias("f_products"),
-    )
+    ).checkpoint()  # each fitting step and the centres read the profiles again
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_sessions", "f_length", "f_products"], outputCol="raw"),

@@ -9,6 +9,7 @@ table as written.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.columns import elapsed_seconds, utc_day
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
 from clicktrail.operators import engagement, products, quality, sessions
-from clicktrail.plans.storage import VersionedTable, content_id, job_folder, write_table
+from clicktrail.plans.storage import VersionedTable, content_id, job_folder, try_read, write_table
 from clicktrail.sources import landing
 from clicktrail.sources.tables import read_events, read_table, table_path
 from clicktrail.streaming.arrivals import lateness_by_batch, lateness_quantiles
@@ -72,7 +73,8 @@ def session_index_entries(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Label click events with their ordinal looked up in the session index."""
     events = _events(spark, folder)
-    return sessions.lookup_sessions(events, sessions.session_index_entries(events, 300))
+    index = write_table(sessions.session_index_entries(events, 300), _out(spark, folder, "lookup_index"))
+    return sessions.lookup_sessions(events, index)
 
 
 def cross_category_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,22 +116,43 @@ def incremental_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     Each run sessions one day's events, merges them with the sessions the
     previous run left open and splits the result: sessions ending within the
-    timeout of midnight stay open for the next run, the rest are final. A
-    run writes only its own day's folders, so rerunning a day reproduces
-    them. The final table is the union of all final sessions and the last
-    open ones, and equals sessioning all days at once.
+    timeout of midnight stay open for the next run, the rest are final. A run
+    is named for its day's events and the run before it, and recorded once its
+    rows are written. So a later call goes straight to the first day that is
+    new or changed, and days gone from the input no longer count. The table is
+    the union of all final sessions and the last open ones, and equals
+    sessioning all days at once.
     """
     gap = 300
     events = _events(spark, folder).dropna(subset=["userId", "category", "eventTime"])
-    days = [r[0] for r in events.select(utc_day("eventTime").alias("d")).distinct().orderBy("d").collect()]
-    root = _out(spark, folder, "incremental_sessions")
-    carry = None
-    for day in days:
-        carry = run_sessions_day(spark, events_of_day(events, day), day, carry, root, gap)
+    days = (
+        events.groupBy(utc_day("eventTime").alias("day"))
+        .agg(F.count(F.lit(1)), F.sum(F.xxhash64(*EVENT_COLUMNS).cast("decimal(38,0)")))
+        .orderBy("day")
+        .collect()
+    )
     if not days:
         return sessions.merge_sessions(sessions.summarize_sessions(events, gap), gap_seconds=gap)
-    written = spark.read.schema(_DAY_STATE_SCHEMA).parquet(root)
-    keep = (F.col("state") == "final") | (F.col("day") == F.lit(days[-1]))
+    root = _out(spark, folder, "incremental_sessions")
+    finished = try_read(spark, f"{root}/finished", _FINISHED_SCHEMA)
+    done = set() if finished is None else {r.run for r in finished.select("run").collect()}
+    runs, carry = [], None
+    for day, *content in days:
+        name = hashlib.sha1(f"{runs[-1:]}:{day}:{content}".encode("utf-8")).hexdigest()
+        path = f"{root}/runs/run={name}"
+        if name in done:
+            carry = _open_sessions(spark, path, day)
+        else:
+            carry = run_sessions_day(spark, events_of_day(events, day), day, carry, path, gap)
+            record = spark.createDataFrame([(day, name)], _FINISHED_SCHEMA)
+            record.coalesce(1).write.mode("append").parquet(f"{root}/finished")
+        runs.append(name)
+    written = (
+        spark.read.schema(_DAY_STATE_SCHEMA)
+        .option("basePath", f"{root}/runs")
+        .parquet(*[f"{root}/runs/run={name}" for name in runs])
+    )
+    keep = (F.col("state") == "final") | (F.col("day") == F.lit(days[-1].day))
     return written.filter(keep).select(*SESSION_ROW_COLUMNS)
 
 
@@ -140,6 +163,7 @@ def events_of_day(events: DataFrame, day) -> DataFrame:
     return events.filter((F.col("eventTime") >= F.lit(start)) & (F.col("eventTime") < F.lit(end)))
 
 
+_FINISHED_SCHEMA = "day date, run string"
 _DAY_STATE_SCHEMA = (
     "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, "
     "sessionDuration long, eventCount long, day date, state string"
@@ -160,11 +184,13 @@ def run_sessions_day(spark, day_events, day, carry, root, gap=300):
     state = F.when(F.unix_seconds("sessionEndTime") >= F.lit(next_midnight - gap), "open").otherwise("final")
     path = f"{root}/day={day.isoformat()}"
     merged.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
-    schema = (
-        "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, "
-        "sessionDuration long, eventCount long, state string"
-    )
-    return spark.read.schema(schema).parquet(path).filter(F.col("state") == "open").drop("state")
+    return _open_sessions(spark, root, day)
+
+
+def _open_sessions(spark: SparkSession, root: str, day) -> DataFrame:
+    """The sessions that the run of ``day`` left open."""
+    written = spark.read.schema(_DAY_STATE_SCHEMA).parquet(f"{root}/day={day.isoformat()}")
+    return written.filter(F.col("state") == "open").select(*SESSION_ROW_COLUMNS)
 
 
 _EPOCH_ORDINAL = 719163  # date(1970, 1, 1).toordinal()

@@ -11,7 +11,7 @@ extra ones. Every line is classified:
   ``bad_time`` (a non-empty eventTime that is not ``yyyy-MM-dd HH:mm:ss``
   UTC); lines of a file whose header lacks an event column get ``header``;
 * ``good`` - becomes one event row; fields are mapped by header name,
-  empty fields become NULL and everything else is kept verbatim.
+  empty fields, quoted or not, become NULL and everything else is kept verbatim.
 
 A leading byte-order mark and trailing carriage returns are ignored. The
 parsing is Spark's own regular-expression and string functions, so it runs
@@ -48,9 +48,8 @@ def _split_fields(text):
 
 def _unquote(field):
     quoted = field.startswith('"')
-    return F.when(field == "", F.lit(None).cast("string")).when(
-        quoted, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    ).otherwise(field)
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
 def parse_utc_time(text):
@@ -96,37 +95,35 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         (F.size("__fields") == F.size("__names")).alias("__count_ok"),
         *[raw[c].alias(c) for c in EVENT_COLUMNS],
     )
-    time_text = F.col("eventTime")
-    parsed_time = parse_utc_time(time_text)
-    time_ok = time_text.isNull() | parsed_time.isNotNull()
+    # One step each, so that no line is parsed again for every column that depends on its time or state.
+    j = j.withColumn("__time", parse_utc_time(F.col("eventTime")))
+    ignored = (F.col("line_no") == 1) | (F.col("text") == "") | (F.col("text") == F.col("header"))
+    j = j.withColumn(
+        "reason",
+        F.when(ignored, F.lit(None).cast("string"))
+        .when(~F.col("__header_ok"), F.lit("header"))
+        .when(~F.col("__quoted_ok"), F.lit("quoting"))
+        .when(~F.col("__count_ok"), F.lit("field_count"))
+        .when(F.col("eventTime").isNotNull() & F.col("__time").isNull(), F.lit("bad_time")),
+    )
     status = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when((F.col("text") == "") | (F.col("text") == F.col("header")), F.lit("skipped"))
-        .when(~F.col("__header_ok"), F.lit("bad"))
-        .when(~F.col("__quoted_ok"), F.lit("bad"))
-        .when(~F.col("__count_ok"), F.lit("bad"))
-        .when(~time_ok, F.lit("bad"))
+        .when(ignored, F.lit("skipped"))
+        .when(F.col("reason").isNotNull(), F.lit("bad"))
         .otherwise(F.lit("good"))
     )
-    reason = (
-        F.when(F.col("line_no") == 1, F.lit(None))
-        .when((F.col("text") == "") | (F.col("text") == F.col("header")), F.lit(None))
-        .when(~F.col("__header_ok"), F.lit("header"))
-        .when(~F.col("__quoted_ok"), F.lit("quoting"))
-        .when(~F.col("__count_ok"), F.lit("field_count"))
-        .when(~time_ok, F.lit("bad_time"))
-    ).cast("string")
-    good = status == "good"
+    j = j.withColumn("status", status)
+    good = F.col("status") == "good"
     return j.select(
         "file_name",
         "line_no",
         "line",
         "text",
         "header",
-        status.alias("status"),
-        reason.alias("reason"),
+        "status",
+        "reason",
         *[F.when(good, F.col(c)).alias(c) for c in ("category", "product", "userId")],
-        F.when(good, parsed_time).alias("eventTime"),
+        F.when(good, F.col("__time")).alias("eventTime"),
         F.when(good, F.col("eventType")).alias("eventType"),
     )
 
@@ -149,7 +146,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     (file_name, line_no - 1), so no window has to hold a whole file.
     """
     c = classify_lines(lines)
-    prev = c.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("text").alias("__prev"))
+    prev = lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), _clean(F.col("line")).alias("__prev"))
     c = c.join(prev, ["file_name", "line_no"], "left")
     data = F.col("line_no") > 1
     return c.groupBy("file_name").agg(

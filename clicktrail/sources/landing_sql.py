@@ -33,9 +33,8 @@ WITH c AS (
   FROM v
 ), u AS (
   SELECT *,
-    [CASE WHEN x = '' THEN NULL
-          WHEN starts_with(x, '"') THEN replace(x[2:len(x) - 1], '""', '"')
-          ELSE x END FOR x IN fields] AS vals
+    [nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:len(x) - 1], '""', '"') ELSE x END, '')
+     FOR x IN fields] AS vals
   FROM f
 ), p AS (
   SELECT *, vals[pc] AS category, vals[pp] AS product, vals[pu] AS userId, vals[pe] AS eventType,

@@ -113,6 +113,26 @@ def test_incremental_days_equal_all_at_once_and_rerun(spark, own_output):
     assert _sessions(batch.incremental_daily_sessions(spark, src)) == got
 
 
+def test_daily_runs_start_at_the_first_changed_day(spark, own_output, monkeypatch):
+    src = _folder()
+    ran = []
+    run_day = batch.run_sessions_day
+    monkeypatch.setattr(batch, "run_sessions_day", lambda s, rows, day, *a: ran.append(day.day) or run_day(s, rows, day, *a))
+    first, second, third = (_at(day * 86400 + 10) for day in range(3))
+    for times, expected in (
+        ([first, second, third], 3),
+        ([third, second, first], 0),
+        ([first, second, third, third + timedelta(seconds=5)], 1),
+        ([first, second], 0),
+        ([first, second, second], 1),
+    ):
+        ran.clear()
+        events = spark.createDataFrame([("c", "p", "u", t, "view") for t in times], EVENT_SCHEMA)
+        events.write.mode("overwrite").parquet(f"{src}/click_events.parquet")
+        assert _sessions(batch.incremental_daily_sessions(spark, src)) == _sessions(summarize_sessions(events, 300))
+        assert len(ran) == expected
+
+
 def test_new_arrivals_at_the_same_path_are_merged(spark, own_output):
     src = _folder()
     prior = "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, eventCount long"

@@ -74,3 +74,18 @@ def test_csv_reader_keeps_ids_as_text(spark):
         f.write("userId,category,product,eventTime,eventType\n007,c,p,2018-03-01 12:00:02,e1\n")
     rows = read_events_csv(spark, folder).collect()
     assert [(r.userId, r.category, r.product, r.eventType) for r in rows] == [("007", "c", "p", "e1")]
+
+
+def test_quoted_empty_fields_are_null_and_headers_need_every_event_column(spark):
+    # Made-up lines: quoted empty fields in a good file, and a file without eventType.
+    lines = [
+        ("g1", 1, HEADER),
+        ("g1", 2, 'kitchen,"",007,"",view'),
+        ("g2", 1, "category,product,userId,eventTime"),
+        ("g2", 2, "kitchen,SKU-1,007,2025-03-03 10:00:00"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = {(r.file_name, r.line_no): r for r in landing.classify_lines(df).collect()}
+    good, bad = got[("g1", 2)], got[("g2", 2)]
+    assert (good.status, good.category, good.product, good.userId, good.eventTime) == ("good", "kitchen", None, "007", None)
+    assert (bad.status, bad.reason, bad.category) == ("bad", "header", None)

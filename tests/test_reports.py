@@ -107,6 +107,16 @@ def test_pagerank_sums_to_one(spark):
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_equals_scores_worked_out_by_hand(spark):
+    # One move, a to b; b leads nowhere and spreads its score evenly, so with damping 0.85
+    # a = 0.075 + 0.425 b and a + b = 1.
+    rows = [("c", "a", "u", 0, "e"), ("c", "b", "u", 1, "e")]
+    ranks = {r.product: r.score for r in G.product_transition_rank(events_df(spark, rows), 300).collect()}
+    assert abs(ranks["a"] - 0.5 / 1.425) < 1e-4 and abs(ranks["b"] - 0.925 / 1.425) < 1e-4
+    with pytest.raises(RuntimeError):
+        G.product_transition_rank(events_df(spark, rows), 300, max_iterations=1)
+
+
 def test_spelling_variants(spark):
     # Made-up spellings of one category: case, trailing space, tab and decomposed accent.
     rows = [(c, "p", "u", 0, "e") for c in ["Kitchen", "kitchen ", "kitchen", "d\u00e9cor", "de\u0301cor", "garden\t"]]
