@@ -48,8 +48,9 @@ def _split_fields(text):
 
 def _unquote(field):
     quoted = field.startswith('"')
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), F.lit(None).cast("string")).when(
+        quoted, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    ).otherwise(field)
 
 
 def parse_utc_time(text):
