@@ -9,6 +9,9 @@ from clicktrail.functions.columns import epoch_seconds
 from clicktrail.functions.schema import validate_events
 from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, summarize_sessions
 
+#: How many times the median user's value makes a signal count one half.
+UNUSUAL = 5
+
 
 def user_profiles(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Per non-NULL user: sessions, mean and longest session seconds, events,
@@ -24,11 +27,14 @@ def user_profiles(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
             F.coalesce(F.max("sessionDuration"), F.lit(0)).alias("longestSessionSeconds"),
         )
     )
-    activity = users.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("events"),
+    # Counting several distinct columns multiplies the rows, so repeats are folded first.
+    minute = F.floor(epoch_seconds("eventTime") / 60).alias("minute")
+    folded = users.groupBy("userId", "product", "category", minute).agg(F.count(F.lit(1)).alias("events"))
+    activity = folded.groupBy("userId").agg(
+        F.sum("events").alias("events"),
         F.countDistinct("product").alias("products"),
         F.countDistinct("category").alias("categories"),
-        F.countDistinct(F.floor(epoch_seconds("eventTime") / 60)).alias("activeMinutes"),
+        F.countDistinct("minute").alias("activeMinutes"),
     )
     return sess.join(activity, "userId")
 
@@ -74,24 +80,22 @@ def engagement_clusters(
 def automated_user_scores(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Score each user from 0 to 1 by how machine-like their activity is.
 
-    Three signals, each capped to [0, 1] and averaged: events per active
-    minute (30 or more saturates), the longest session (two hours or more
-    saturates; people pause, crawlers do not) and the number of distinct
-    products viewed (200 or more saturates; a crawler sweeps the catalog).
-    ``automated`` flags a score of at least 0.5.
+    Three signals are compared with the median user: events per active
+    minute, the longest session (people pause, crawlers do not) and the number
+    of distinct products viewed (a crawler sweeps the catalog). A signal of
+    ``UNUSUAL`` times the median counts one half, and more comes ever closer to
+    one, so scores do not depend on the period that the table covers.
+    ``automated`` flags a mean of at least 0.5.
     """
-    prof = user_profiles(events, gap_seconds)
     rate = F.col("events") / F.greatest(F.col("activeMinutes"), F.lit(1))
-    signals = [
-        F.least(rate / 30.0, F.lit(1.0)),
-        F.least(F.col("longestSessionSeconds") / 7200.0, F.lit(1.0)),
-        F.least(F.col("products") / 200.0, F.lit(1.0)),
-    ]
-    score = (signals[0] + signals[1] + signals[2]) / 3.0
+    prof = user_profiles(events, gap_seconds).withColumn("rate", rate).checkpoint()  # read for the medians, then scored
+    signals = ("rate", "longestSessionSeconds", "products")
+    medians = prof.agg(*[F.percentile_approx(s, 0.5).alias(s) for s in signals]).first()
+    score = sum(F.col(s) / (F.col(s) + UNUSUAL * max(medians[s] or 0, 1)) for s in signals) / len(signals)
     return prof.select(
         "userId",
         "events",
-        rate.alias("eventsPerActiveMinute"),
+        F.col("rate").alias("eventsPerActiveMinute"),
         "longestSessionSeconds",
         "products",
         score.alias("score"),
