@@ -100,11 +100,13 @@ def daily_session_partitions(spark: SparkSession, folder: str) -> DataFrame:
         "sessionDuration",
         "eventCount",
     )
+    # Folder names cannot tell an empty category from a NULL one, so folders have a name of their own.
+    named = s.withColumn("folder", F.concat(F.lit("category-"), "category"))
     # Few files for each folder, and several for one that is large.
-    rows = s.hint("rebalance", "category", "day")
-    written = write_table(rows, _out(spark, folder, "daily_sessions"), partition_by=("category", "day"), dynamic=True)
-    here = s.select(F.col("category").alias("__category"), F.col("day").alias("__day")).distinct()
-    ours = written["category"].eqNullSafe(here["__category"]) & (written["day"] == here["__day"])
+    rows = named.hint("rebalance", "folder", "day")
+    written = write_table(rows, _out(spark, folder, "daily_sessions"), partition_by=("folder", "day"), dynamic=True)
+    here = named.select(F.col("folder").alias("__folder"), F.col("day").alias("__day")).distinct()
+    ours = written["folder"].eqNullSafe(here["__folder"]) & (written["day"] == here["__day"])
     return written.join(here, ours, "left_semi").select(*s.columns)
 
 

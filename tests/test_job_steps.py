@@ -94,6 +94,13 @@ def test_daily_partitions_replace_only_days_in_the_run(spark, own_output):
     assert days == Counter({("2025-03-04", 2): 1})
 
 
+def test_daily_partitions_tell_empty_from_missing_categories(spark, own_output):
+    src = _folder()
+    rows = [("", "p", "u", _at(10), "view"), (None, "p", "u", _at(10), "view"), ("c", "p", "u", _at(10), "view")]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{src}/click_events.parquet")
+    assert {r.category for r in batch.daily_session_partitions(spark, src).collect()} == {"", None, "c"}
+
+
 def test_incremental_days_equal_all_at_once_and_rerun(spark, own_output):
     src = _folder()
     midnight = 86400
