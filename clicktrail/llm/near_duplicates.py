@@ -13,6 +13,7 @@ leave a block, so a large group never emits all its pairs.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,28 @@ from clicktrail.llm.hashing import mix, window_hashes, word_hashes
 from clicktrail.llm.text import ensure_checkpoint_folder
 
 SHINGLE = 5
-#: A pair with 85 % of its joint shingles in common shares no band with a probability below one in a million.
-BANDS, ROWS = 30, 6
+#: Samples in a band.
+ROWS = 6
+#: The most likely a pair that is just similar enough may be to share no band.
+MISSED = 1e-6
 SKETCH_BITS = 512
 #: Documents of one candidate group that are compared at once.
 BLOCK = 256
 
-_random = np.random.default_rng(20)
-_FACTORS = _random.integers(1, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
-_COEFFICIENTS = _random.integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
+
+def band_count(percent: int) -> int:
+    """The bands it takes to miss a pair with ``percent`` % of its joint shingles in common less often than ``MISSED``."""
+    shared = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared < 1 else 1
+
+
+@cache
+def _hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and shifts of the sampling functions, and the coefficients that fold samples into bands."""
+    random = np.random.default_rng(20)
+    factors = random.integers(1, 2**32, bands * ROWS, dtype=np.uint32) | np.uint32(1)
+    shifts = random.integers(0, 2**32, bands * ROWS, dtype=np.uint32)
+    return factors, shifts, random.integers(1, 2**63, (bands, ROWS), dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -43,13 +56,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each of the ``BANDS * ROWS`` hash functions over the set."""
+def min_hashes(shingles: np.ndarray, bands: int) -> np.ndarray:
+    """The least value of each of the ``bands * ROWS`` hash functions over the set."""
+    factors, shifts, _ = _hash_functions(bands)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
+    least = np.full(len(factors), 2**32 - 1, np.uint32)
     for at in range(0, len(short), 4096):
         part = short[at : at + 4096]
-        np.minimum(least, (_FACTORS[:, None] * part + _SHIFTS[:, None]).min(axis=1), out=least)
+        np.minimum(least, (factors[:, None] * part + shifts[:, None]).min(axis=1), out=least)
     return least
 
 
@@ -60,53 +74,59 @@ def odd_sketch(samples: np.ndarray) -> bytes:
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
-def most_odd_bits(similarity: float) -> int:
+def most_odd_bits(similarity: float, bands: int) -> int:
     """The differing sketch bits that a pair of this similarity exceeds only by a deviation of five sigmas."""
-    n = BANDS * ROWS
+    n = bands * ROWS
     differing = n * (1 - similarity) + 5 * math.sqrt(n * similarity * (1 - similarity))
     share = (1 - math.exp(-4 * differing / SKETCH_BITS)) / 2
     return math.ceil(SKETCH_BITS * share + 3 * math.sqrt(SKETCH_BITS * share * (1 - share)))
 
 
-def _sign(batches):
-    for batch in batches:
-        for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-            sizes, names, samples, sketches = [], [], [], []
-            for text in part.column("text").to_pylist():
-                shingles = shingle_set(text)
-                sizes.append(len(shingles))
-                names.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                samples.append(min_hashes(shingles))
-            bands = (np.array(samples, np.uint64).reshape(-1, BANDS, ROWS) * _COEFFICIENTS).sum(axis=2, dtype=np.uint64)
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            offsets = np.arange(len(sizes) + 1, dtype=np.int32) * BANDS
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
-                ],
-                ["doc_id", "n_shingles", "set_key", "bands"],
-            )
-
-
-def _with_sets(batches):
-    for batch in batches:
-        for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            sets = [shingle_set(t) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[part.column(c) for c in ("doc_id", "cluster", "block", "blocks")],
-                    pa.array([odd_sketch(min_hashes(s)) for s in sets], pa.binary()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                ["doc_id", "cluster", "block", "blocks", "sketch", "set_key", "shingles"],
-            )
+def _sign(n_bands: int):
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                sizes, names, samples, sketches = [], [], [], []
+                for text in part.column("text").to_pylist():
+                    shingles = shingle_set(text)
+                    sizes.append(len(shingles))
+                    names.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                    samples.append(min_hashes(shingles, n_bands))
+                bands = np.array(samples, np.uint64).reshape(-1, n_bands, ROWS) * _hash_functions(n_bands)[2]
+                bands = mix(bands.sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
+                offsets = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
+                    ],
+                    ["doc_id", "n_shingles", "set_key", "bands"],
+                )
+
+    return run
+
+
+def _with_sets(n_bands: int):
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                sets = [shingle_set(t) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[part.column(c) for c in ("doc_id", "cluster", "block", "blocks")],
+                        pa.array([odd_sketch(min_hashes(s, n_bands)) for s in sets], pa.binary()),
+                        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                    ],
+                    ["doc_id", "cluster", "block", "blocks", "sketch", "set_key", "shingles"],
+                )
+
+    return run
 
 
 def _links(percent: int):
     """Compare the members of a block, or of two blocks, and return the links that connect them."""
-    limit = most_odd_bits(percent / 100)
+    limit = most_odd_bits(percent / 100, band_count(percent))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
@@ -158,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     ensure_checkpoint_folder(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
+    n_bands = band_count(percent)
+    signed = texts.mapInArrow(_sign(n_bands), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
     )
@@ -175,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         texts.join(members, "doc_id")
         .select("doc_id", "text", "cluster", "block", "blocks")
         .mapInArrow(
-            _with_sets,
+            _with_sets(n_bands),
             "doc_id long, cluster long, block int, blocks int, sketch binary, set_key binary, shingles binary",
         )
     )

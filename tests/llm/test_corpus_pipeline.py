@@ -26,3 +26,14 @@ def test_stages_keep_clean_documents_and_decisions_take_effect(spark, data_dir,
     redacted = spark.read.parquet(f"{tmp_path}/3")
     assert redacted.where("text rlike '[a-z0-9]@[a-z0-9]+[.]'").count() == 0
     assert redacted.where("contains(text, '[EMAIL]')").count() > 0
+
+
+def test_copies_with_four_fifths_in_common_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles each; a changed last stretch of words leaves 90 in common, of 110 together: 82 %.
+    docs = spark.createDataFrame(
+        [(1, " ".join(words)), (2, " ".join(words[:94] + [f"n{i}" for i in range(10)])), (3, "something else entirely")],
+        "doc_id long, text string",
+    )
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
