@@ -96,10 +96,10 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. A window is ``WINDOW`` consecutive
     words of an item, or all words of a shorter one. Returns doc_id, n_words,
-    n_hit, items (sorted strings) and contaminated. NULL and empty texts have
+    n_hit, items (sorted strings), contaminated and text_key. NULL and empty texts have
     no words and match nothing. Rows that repeat a document are each
     returned; an item given twice counts once. Rows are told apart by id and
-    text, so an id may stand for several texts.
+    ``text_key``, a hash of the text, so an id may stand for several texts.
     """
     ensure_checkpoint_folder(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -116,6 +116,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         return base.select(
             "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
             F.array().cast("array<string>").alias("items"), F.lit(False).alias("contaminated"),
+            F.col("key").alias("text_key"),
         )
     grams = parts.select(
         "item_id",
@@ -159,16 +160,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     return base.join(found, same, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.col("n_hit").isNotNull().alias("contaminated"), F.col("key").alias("text_key"),
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no benchmark window, with all their columns.
 
-    Documents are dropped by id: where one id has several texts, one
-    contaminated text drops them all. Documents without an id are kept only
-    if none of those is contaminated.
+    Each text is judged by itself: others under the same id, or without one, stay.
     """
-    found = find_benchmark_passages(docs, items).where("contaminated").select(F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["__hit"]), "left_anti")
+    found = find_benchmark_passages(docs, items).where("contaminated")
+    found = found.select(F.col("doc_id").alias("__hit"), F.col("text_key").alias("__key")).distinct()
+    same = docs["doc_id"].eqNullSafe(found["__hit"]) & (text_key(docs["text"]) == found["__key"])
+    return docs.join(found, same, "left_anti")
