@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 WORD = r"\p{L}+"
 #: Characters of a word's beginning that are a feature of their own.
 STEM = 5
+#: Most words in a stretch of text that the field learns from.
 SEGMENT = 24
 
 
@@ -116,7 +117,7 @@ def _lexicon(tokens: DataFrame, size: int) -> dict[str, float]:
 
 
 def _segments(lexicon: dict[str, float], limit: float):
-    """Cut texts into segments of words with features, and label their tokens."""
+    """Cut texts into segments of up to ``SEGMENT`` words, keep those with features, and label their tokens."""
 
     def run(batches):
         for batch in batches:
@@ -126,7 +127,7 @@ def _segments(lexicon: dict[str, float], limit: float):
                 marked = [max(lexicon.get(w, 0.0), lexicon.get(w[:STEM] + "*", 0.0)) for w in words]
                 for at in range(0, len(words), SEGMENT):
                     odds = marked[at : at + SEGMENT]
-                    if len(odds) == SEGMENT and max(odds) > 0:
+                    if max(odds) > 0:
                         ids.append(words[at : at + SEGMENT])
                         labels.append([int(bool(toxic) and x >= limit) for x in odds])
             yield pa.RecordBatch.from_arrays(
@@ -136,13 +137,20 @@ def _segments(lexicon: dict[str, float], limit: float):
     return run
 
 
-def _train(words: list[list[str]], labels: np.ndarray, lexicon: dict[str, float], rounds: int = 150) -> ToxicField:
-    """Maximise the likelihood of the token labels by gradient steps over all segments at once."""
+def _train(words: list[list[str]], marks: list[list[int]], lexicon: dict[str, float], rounds: int = 150) -> ToxicField:
+    """Maximise the likelihood of the token labels by gradient steps over all segments at once.
+
+    Shorter segments are padded; ``there`` tells their words from the padding, which adds nothing.
+    """
     names = {f: i for i, f in enumerate(lexicon)}
     none = len(names)
-    whole = np.array([[names.get(w, none) for w in ws] for ws in words])
-    stem = np.array([[names.get(w[:STEM] + "*", none) for w in ws] for ws in words])
-    n, length = labels.shape
+    sizes = np.array([len(ws) for ws in words])
+    n, length = len(words), int(sizes.max())
+    there = np.arange(length) < sizes[:, None]
+    whole, stem, labels = np.full((n, length), none), np.full((n, length), none), np.zeros((n, length), int)
+    whole[there] = [names.get(w, none) for ws in words for w in ws]
+    stem[there] = [names.get(w[:STEM] + "*", none) for ws in words for w in ws]
+    labels[there] = [x for xs in marks for x in xs]
     # Parameters: feature weights, then bias, enter, leave, stay.
     values = np.zeros(none + 5)
     values[:none] = 1.0
@@ -160,20 +168,22 @@ def _train(words: list[list[str]], labels: np.ndarray, lexicon: dict[str, float]
         state = move[0] + emit[0]
         forward[0] = state
         for t in range(1, length):
-            state = np.logaddexp(state[:, :1] + move[0], state[:, 1:] + move[1]) + emit[t]
+            ahead = np.logaddexp(state[:, :1] + move[0], state[:, 1:] + move[1]) + emit[t]
+            state = np.where(there[:, t, None], ahead, state)
             forward[t] = state
         total = np.logaddexp(state[:, 0], state[:, 1])
         for t in range(length - 2, -1, -1):
             ahead = emit[t + 1] + back[t + 1]
-            back[t] = np.stack([np.logaddexp(*(move[i] + ahead).T) for i in (0, 1)], axis=1)
-            pair += np.exp(forward[t][:, :, None] + move + ahead[:, None, :] - total[:, None, None]).sum(axis=0)
-        toxic = np.exp(forward[:, :, 1] + back[:, :, 1] - total).T
+            more = there[:, t + 1]
+            back[t][more] = np.stack([np.logaddexp(*(move[i] + ahead[more]).T) for i in (0, 1)], axis=1)
+            pair += np.exp(forward[t][more, :, None] + move + ahead[more, None, :] - total[more, None, None]).sum(axis=0)
+        toxic = np.exp(forward[:, :, 1] + back[:, :, 1] - total).T * there
         pair[0, 1] += toxic[:, 0].sum()
         missing = labels - toxic
         slope = np.bincount(whole.ravel(), missing.ravel(), none + 5) + np.bincount(stem.ravel(), missing.ravel(), none + 5)
         slope[none + 1] = missing.sum()
         slope[none + 2 :] = [
-            ((before == a) & (labels == b)).sum() - pair[a, b] for a, b in ((0, 1), (1, 0), (1, 1))
+            ((before == a) & (labels == b) & there).sum() - pair[a, b] for a, b in ((0, 1), (1, 0), (1, 1))
         ]
         slope -= 0.05 * values
         m1, m2 = 0.9 * m1 + 0.1 * slope, 0.99 * m2 + 0.01 * slope**2
@@ -207,7 +217,7 @@ def fit_toxic_field(
     if not rows:
         sample.unpersist()
         return None
-    field = _train([r["words"] for r in rows], np.array([r["labels"] for r in rows]), lexicon)
+    field = _train([r["words"] for r in rows], [r["labels"] for r in rows], lexicon)
     tagged = tag_toxic_spans(sample, field).select("toxic", "expected").collect()
     sample.unpersist()
     none, each = _fit_curve(np.array([r["expected"] for r in tagged]), np.array([r["toxic"] for r in tagged]))

@@ -158,6 +158,19 @@ def test_toxicity_on_held_out_documents(spark, data_dir, documents, no_documents
     assert fit_toxic_field(no_documents, labels.where("false")) is None
 
 
+def test_toxic_words_are_learned_from_short_comments(spark):
+    # Invented comments; "grumblefink" stands for an insult.
+    rng = random.Random(2)
+    plain = "the weather was fine and we went to see a play about old ships".split()
+    rows = []
+    for i in range(400):
+        toxic = int(i % 4 == 0)
+        rows.append((i, " ".join([*rng.choices(plain, k=6), *["grumblefink"] * toxic, *rng.choices(plain, k=3)]), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = tag_toxic_spans(docs, fit_toxic_field(docs.drop("toxic"), docs.drop("text")))
+    assert {(r["toxic"], r["score"] >= 0.5, len(r["toxic_spans"])) for r in scored.collect()} == {(0, False, 0), (1, True, 1)}
+
+
 def test_importance_resampling_prefers_the_target(spark, no_documents):
     rng = random.Random(1)
     kinds = ["sun sea sand wave".split(), "tax law form fee".split()]
