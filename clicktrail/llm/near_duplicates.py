@@ -18,12 +18,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.hashing import mix, window_hashes, word_hashes
-from clicktrail.llm.text import ensure_checkpoint_folder
+from clicktrail.llm.text import ensure_checkpoint_folder, text_key
 
 SHINGLE = 5
 #: Samples in a band.
@@ -33,6 +33,10 @@ MISSED = 1e-6
 SKETCH_BITS = 512
 #: Documents of one candidate group that are compared at once.
 BLOCK = 256
+#: Rows of keys that are sent to every executor; beyond it both sides are shuffled.
+BROADCAST_ROWS = 200_000
+#: What tells documents apart. Keys are ordered: ids first, by number, then documents without one.
+KEY = "struct<no_id:boolean,id:bigint,text:bigint>"
 
 
 def band_count(percent: int) -> int:
@@ -97,10 +101,10 @@ def _sign(n_bands: int):
                 offsets = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                        part.column("node"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    ["node", "n_shingles", "set_key", "bands"],
                 )
 
     return run
@@ -113,12 +117,11 @@ def _with_sets(n_bands: int):
                 sets = [shingle_set(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[part.column(c) for c in ("doc_id", "cluster", "block", "blocks")],
+                        *[part.column(c) for c in ("node", "cluster", "block", "blocks")],
                         pa.array([odd_sketch(min_hashes(s, n_bands)) for s in sets], pa.binary()),
-                        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    ["doc_id", "cluster", "block", "blocks", "sketch", "set_key", "shingles"],
+                    ["node", "cluster", "block", "blocks", "sketch", "shingles"],
                 )
 
     return run
@@ -129,11 +132,11 @@ def _links(percent: int):
     limit = most_odd_bits(percent / 100, band_count(percent))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_pylist()
+        nodes = table.column("node")
         block = np.array(table.column("block"))
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         sketches = np.array([np.frombuffer(s, np.uint64) for s in table.column("sketch").to_pylist()])
-        parent = list(range(len(ids)))
+        parent = list(range(len(nodes)))
 
         def root(i: int) -> int:
             while parent[i] != i:
@@ -142,7 +145,7 @@ def _links(percent: int):
             return i
 
         pairs = []
-        for i in range(len(ids) - 1):
+        for i in range(len(nodes) - 1):
             odd = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             there = odd <= limit
             if block[0] != block[-1] or len(set(block)) > 1:
@@ -159,70 +162,100 @@ def _links(percent: int):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 if 100 * both >= percent * (len(a) + len(b) - both):
                     parent[root(i)] = root(j)
-                    links.append((ids[i], ids[j]))
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+                    links.append((i, j))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes.take(pa.array(ends[:, 0])), "b": nodes.take(pa.array(ends[:, 1]))})
 
     return compare
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One row per document with the group of near-duplicates it belongs to.
+def _key(docs: DataFrame) -> Column:
+    """The ``KEY`` of each row: its id and a hash of its text."""
+    doc_id = docs["doc_id"].cast("long")
+    return F.struct(
+        F.isnull(doc_id).alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+        text_key(docs["text"].cast("string")).alias("text"),
+    ).cast(KEY)
 
-    Documents are linked where their shingle sets have at least ``percent`` %
-    of the joint shingles in common; ``component_id`` is the smallest doc_id
-    reachable over such links, and ``kept`` marks the document that bears it.
-    Words are split at white space with A-Z lower-cased. Empty and NULL texts
-    have no shingles and are linked with nothing. Rows without a doc_id are
-    linked with nothing and kept. Rows that repeat an id share its group.
-    Other columns of ``docs`` are ignored.
-    """
+
+def _small(keys: DataFrame) -> DataFrame:
+    """``keys``, sent to every executor if they are few."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """One row per document: its key as ``node``, n_shingles, and ``first``, the least key of its group."""
     ensure_checkpoint_folder(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     n_bands = band_count(percent)
-    signed = texts.mapInArrow(_sign(n_bands), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
-    )
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    near = banded.join(hubs.select("band", "hub"), "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    texts = docs.select(_key(docs).alias("node"), docs["text"].cast("string").alias("text"))
+    signed = texts.mapInArrow(_sign(n_bands), f"node {KEY}, n_shingles long, set_key binary, bands array<long>").checkpoint()
+    classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("node").alias("node"), F.first("bands").alias("bands"))
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    near = banded.join(hubs.select("band", "hub"), "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(near.distinct()).checkpoint()
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks",
+        "node", F.col("component").alias("cluster"), "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
-    )
+    ).checkpoint()
     full = (
-        texts.join(members, "doc_id")
-        .select("doc_id", "text", "cluster", "block", "blocks")
+        texts.join(_small(members), "node")
+        .dropDuplicates(["node"])
+        .select("node", "text", "cluster", "block", "blocks")
         .mapInArrow(
-            _with_sets(n_bands),
-            "doc_id long, cluster long, block int, blocks int, sketch binary, set_key binary, shingles binary",
+            _with_sets(n_bands), f"node {KEY}, cluster {KEY}, block int, blocks int, sketch binary, shingles binary"
         )
     )
     facing = full.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     links = (
         facing.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cluster", "low", "high", "doc_id", "block", "sketch", "shingles")
+        .select("cluster", "low", "high", "node", "block", "sketch", "shingles")
         .groupBy("cluster", "low", "high")
-        .applyInArrow(_links(percent), "a long, b long")
+        .applyInArrow(_links(percent), f"a {KEY}, b {KEY}")
+    )
+    groups = connected_components(links).withColumnRenamed("node", "linked")
+    named = classes.select("set_key", "node").join(groups, F.col("node") == F.col("linked"), "left").select(
+        "set_key", F.coalesce("component", "node").alias("first")
     )
-    groups = connected_components(links)
-    named = classes.select("set_key", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id")
+    return signed.select("node", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "node", "n_shingles", F.coalesce("first", "node").alias("first")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One row per document with the group of near-duplicates it belongs to.
+
+    Documents are linked where their shingle sets have at least ``percent`` %
+    of the joint shingles in common; ``component_id`` is the smallest doc_id
+    reachable over such links, NULL if none has an id, and ``kept`` marks the
+    document that bears it. Words are split at white space with A-Z
+    lower-cased. Empty and NULL texts have no shingles and are linked with
+    nothing. Documents are told apart by id and text, so an id may stand for
+    several texts; rows that repeat both are all marked alike. Other columns
+    of ``docs`` are ignored.
+    """
+    return _grouped(docs, percent).select(
+        F.when(~F.col("node.no_id"), F.col("node.id")).alias("doc_id"), "n_shingles",
+        F.when(~F.col("first.no_id"), F.col("first.id")).alias("component_id"),
+        (F.col("node") == F.col("first")).alias("kept"),
     )
-    linked = F.col("n_shingles") > 0
-    return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles",
-        F.when(linked & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns.
 
-    Rows that repeat a kept id are all exact or different texts of that id
-    and stay; rows without an id stay.
+    Of rows that repeat an id and its text, any one stays. Rows with neither
+    an id nor words cannot be told to be copies and all stay.
     """
-    dropped = near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["__dropped"], "left_anti")
+    rows = _grouped(docs, percent).groupBy("node").agg(
+        F.min(F.col("node") == F.col("first")).alias("__kept"), F.count("*").alias("n"), F.max("n_shingles").alias("size")
+    )
+    again = "n > 1 and (size > 0 or not node.no_id)"
+    changed = rows.where(f"not __kept or {again}").select(F.col("node").alias("__node"), "__kept").checkpoint()
+    same = _key(docs) == F.col("__node")
+    single = docs.join(_small(changed), same, "left_anti")
+    repeated = changed.where("__kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionAll(docs.join(_small(repeated), same).dropDuplicates(["__node"]).drop("__node", "__kept"))

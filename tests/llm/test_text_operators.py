@@ -53,9 +53,24 @@ def test_near_duplicates(documents, texts, no_documents):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert {r[0] for r in kept.select("doc_id").collect()} == {d for d, x in groups_by_hand(texts).items() if x[2]}
+    assert kept.count() == len({r[0] for r in kept.select("doc_id").collect()})
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [
+        (1, first), (1, first), (2, f"{first} end"), (2, "a text of its own under the same id"),
+        (None, f"{first} end"), (None, second), (None, second), (None, f"{second} end"),
+        (3, third), (None, third), (4, ""), (4, ""), (5, ""), (None, None), (None, None),
+    ]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = Counter((r["doc_id"], (r["text"] or "").removesuffix(" end")) for r in kept.collect())
+    assert found == Counter(
+        [(1, first), (2, rows[3][1]), (None, second), (3, third), (4, ""), (5, ""), (None, ""), (None, "")]
+    )
+
+
 def test_large_group_of_near_copies_is_linked_across_blocks(spark):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(120)]
