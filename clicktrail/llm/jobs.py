@@ -1,17 +1,27 @@
-"""Ready-made corpus jobs: each reads a folder of Parquet tables and returns one row per document or page."""
+"""Ready-made corpus jobs: most read a folder of Parquet tables and return one row per document or page.
+
+The last ones take a table instead: they report on its periodic runs, its
+hard negatives or its formatted conversations.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import personal_data as pii
 from clicktrail.llm.bpe import decode, encode
+from clicktrail.llm.chat_windows import format_windows, read_windows
 from clicktrail.llm.decontamination import find_benchmark_passages
+from clicktrail.llm.hard_negatives import mine_hard_negatives
 from clicktrail.llm.importance import importance_weights, resample
 from clicktrail.llm.near_duplicates import near_duplicate_groups
+from clicktrail.llm.periodic_runs import collapse_periodic_runs
 from clicktrail.llm.quality_rules import apply_quality_rules
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.sharding import assign_shards
@@ -117,3 +127,65 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all runs and of what is left without them."""
+    found = collapse_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shortness"), r["start"], r["period"]
+    )))
+    found = found.withColumn("longest", longest).select("*", "longest.start", "longest.length", "longest.period")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of each conversation and of what is to be learned from it, as read back from its windows.
+
+    A digest needs its conversation's windows one after the other, so they
+    stream past in order, and only the current one is in memory.
+    """
+    read = read_windows(format_windows(conversations)).select(
+        "conv_id", "window", F.size("turns").alias("n_turns"), F.length("text").alias("n_chars"),
+        F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+        F.array_join("targets", "").alias("targets"),
+    )
+    kind = conversations.schema["conv_id"].dataType.simpleString()
+
+    def digests(batches):
+        sums = None
+
+        def finished() -> pa.RecordBatch:
+            ids, *values = [[x] for x in sums]
+            values[1], values[3] = [values[1][0].hexdigest()], [values[3][0].hexdigest()]
+            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            return pa.record_batch([pa.array(ids, id_type), *map(pa.array, values)], names)
+
+        for batch in batches:
+            id_type = batch.schema.field("conv_id").type
+            for row in batch.to_pylist():
+                if sums is None or sums[0] != row["conv_id"]:
+                    if sums is not None:
+                        yield finished()
+                    sums = [row["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                sums[1] += row["n_turns"]
+                sums[2].update(row["turns"].encode())
+                sums[3] += len(row["targets"])
+                sums[4].update(row["targets"].encode())
+                sums[5] += row["n_chars"]
+        if sums is not None:
+            yield finished()
+
+    return read.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInArrow(
+        digests, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
