@@ -180,7 +180,7 @@ class _Sessionized:
         self.pieces = pieces.drop("__brk")
 
     def sessions(self) -> DataFrame:
-        """One row per session; ``ordinal`` is NULL for NULL-key pairs."""
+        """One row per session; ``ordinal`` is NULL for NULL-key pairs, ``untimedCount`` counts rows without a time."""
         keys = self.keys
         return (
             self.pieces.groupBy(*self.sur, "__ord")
@@ -188,6 +188,7 @@ class _Sessionized:
                 F.min("__first").alias("sessionStartTime"),
                 F.max("__last").alias("sessionEndTime"),
                 F.sum("__rows").alias("eventCount"),
+                F.sum(F.when(F.col("__t0") == F.lit(_NO_TICK), F.col("__rows")).otherwise(0)).alias("untimedCount"),
             )
             .select("*", *_keys_back(keys))
             .withColumn("ordinal", F.when(_any_null(keys), F.lit(None).cast("long")).otherwise(F.col("__ord")))
@@ -242,7 +243,9 @@ def session_table(
 ) -> DataFrame:
     """One row per session of ``events``, keyed by ``keys`` (no validation)."""
     s = _Sessionized(events, gap_seconds, precision, slice_seconds, keys).sessions()
-    return s.select(*keys, "ordinal", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount")
+    return s.select(
+        *keys, "ordinal", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount", "untimedCount"
+    )
 
 
 def _label_rows(events: DataFrame, gap_seconds, precision, slice_seconds, keys, bounds: bool) -> DataFrame:
@@ -296,12 +299,17 @@ def summarize_sessions(
     """One row per session: bounds, duration in seconds and event count.
 
     Columns: category, userId, ordinal, sessionStartTime, sessionEndTime,
-    sessionDuration, eventCount. Repeated rows count in eventCount each time.
+    sessionDuration, eventCount and untimedCount. Repeated rows count in
+    eventCount each time. ``untimedCount`` is how many of a session's events
+    have no time: they belong to the first session of their pair, and
+    :func:`merge_sessions` needs to know them to move them to an earlier one.
     Only the tick aggregation and one window shuffle touch data of event
     size; everything after works on runs of ticks.
     """
     validate_events(events)
-    return session_table(events, gap_seconds, "s", slice_seconds).select(*SESSION_TABLE_COLUMNS)
+    return session_table(events, gap_seconds, "s", slice_seconds).select(
+        *SESSION_TABLE_COLUMNS, "untimedCount"
+    )
 
 
 def enrich_with_sessions(
@@ -431,19 +439,33 @@ def merge_sessions(*session_tables: DataFrame, gap_seconds: int = DEFAULT_GAP_SE
     Each table needs category, userId, sessionStartTime, sessionEndTime and
     eventCount. Sessions that overlap or lie within the timeout of each other
     are combined; the result does not depend on how events were batched.
+
+    Events without a time belong to their pair's first session, which an
+    earlier batch may bring. Tables from :func:`summarize_sessions` tell how
+    many there are in ``untimedCount``, so they are moved there; if any table
+    has this column, so has the result, which can then be merged again. In a
+    table without it, every event is taken to have a time.
     """
     cols = ["category", "userId", "sessionStartTime", "sessionEndTime", "eventCount"]
-    union = reduce(lambda a, b: a.unionByName(b), [t.select(*cols) for t in session_tables])
+    tracked = any("untimedCount" in t.columns for t in session_tables)
+    untimed = [F.col("untimedCount") if "untimedCount" in t.columns else F.lit(0).cast("long") for t in session_tables]
+    union = reduce(
+        lambda a, b: a.unionByName(b),
+        [t.select(*cols, *([u.alias("untimedCount")] if tracked else [])) for t, u in zip(session_tables, untimed)],
+    )
     grouped = merge_groups(union, gap_seconds)
+    sums = [F.sum("eventCount").alias("eventCount")]
+    if tracked:
+        # The groups of a pair share its window, so this needs no further shuffle.
+        in_pair = F.sum("untimedCount").over(Window.partitionBy(*KEYS))
+        grouped = grouped.withColumn("__untimed", F.when(F.col("mergeGroup") == 1, in_pair).otherwise(0))
+        here = F.max("__untimed")
+        sums = [(F.sum(F.col("eventCount") - F.col("untimedCount")) + here).alias("eventCount"), here.alias("untimedCount")]
     return (
         grouped.groupBy(*KEYS, "mergeGroup")
-        .agg(
-            F.min("sessionStartTime").alias("sessionStartTime"),
-            F.max("sessionEndTime").alias("sessionEndTime"),
-            F.sum("eventCount").alias("eventCount"),
-        )
+        .agg(F.min("sessionStartTime").alias("sessionStartTime"), F.max("sessionEndTime").alias("sessionEndTime"), *sums)
         .withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime"))
-        .select(*MERGE_COLUMNS)
+        .select(*MERGE_COLUMNS, *(["untimedCount"] if tracked else []))
     )
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from clicktrail.functions.columns import elapsed_seconds, utc_day
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
 from clicktrail.operators import engagement, products, quality, sessions
-from clicktrail.plans.storage import VersionedTable, content_id, job_folder, try_read, write_table
+from clicktrail.plans.session_store import SessionStore
+from clicktrail.plans.storage import job_folder, try_read, write_table
 from clicktrail.sources import landing
 from clicktrail.sources.tables import read_events, read_table, table_path
 from clicktrail.streaming.arrivals import lateness_by_batch, lateness_quantiles
@@ -51,7 +52,7 @@ def enrich_events_with_sessions_ms(spark: SparkSession, folder: str) -> DataFram
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sessions table: one row per session with bounds, duration and events."""
-    out = sessions.summarize_sessions(_events(spark, folder), 300)
+    out = sessions.summarize_sessions(_events(spark, folder), 300).select(*sessions.SESSION_TABLE_COLUMNS)
     return write_table(out, _out(spark, folder, "sessions"))
 
 
@@ -134,7 +135,7 @@ def incremental_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
         .collect()
     )
     if not days:
-        return sessions.merge_sessions(sessions.summarize_sessions(events, gap), gap_seconds=gap)
+        return sessions.summarize_sessions(events, gap).select(*SESSION_ROW_COLUMNS)
     root = _out(spark, folder, "incremental_sessions")
     finished = try_read(spark, f"{root}/finished", _FINISHED_SCHEMA)
     done = set() if finished is None else {r.run for r in finished.select("run").collect()}
@@ -228,32 +229,35 @@ def merge_session_batches(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.merge_sessions(_union_distinct(prior, arrived), gap_seconds=300)
 
 
-SESSION_STORE_SCHEMA = "category string, userId string, sessionStartTime timestamp, sessionEndTime timestamp, sessionDuration long, eventCount long"
+def session_store(spark: SparkSession, folder: str) -> SessionStore:
+    """The stored sessions that go with the folder's ``prior_sessions``, which it starts from."""
+    store = SessionStore(spark, job_folder(spark, "sessions_store", table_path(folder, "prior_sessions")), 300)
+    store.add_sessions(read_table(spark, folder, "prior_sessions"))
+    return store
 
 
 def upsert_sessions_store(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sessions of arrived events into the stored sessions table.
 
-    The store is a versioned table seeded from ``prior_sessions``. A change is
-    named for the rows it brings: running it again with the same arrivals does
-    nothing, while new rows at the same path are merged. A version only
-    becomes current once fully written.
+    Only events that the store has not counted yet are added, so the arrivals
+    may grow, repeat or come in parts.
     """
-    store = VersionedTable(
-        spark, job_folder(spark, "sessions_store", table_path(folder, "prior_sessions")), SESSION_STORE_SCHEMA
-    )
-    prior = _prior(read_table(spark, folder, "prior_sessions"))
-    arrivals = read_table(spark, folder, "event_arrivals")
-    seed, change = "seed:" + content_id(prior), "upsert:" + content_id(arrivals)
-    if store.current_version() is None:
-        store.commit(prior.withColumn("sessionDuration", elapsed_seconds("sessionStartTime", "sessionEndTime")), seed)
-    new = [] if store.has_change(seed) else [(prior, seed)]
-    if not store.has_change(change):
-        new.append((_arrival_sessions(arrivals), change))
-    for batch, name in new:
-        current = store.read().select(*batch.columns)
-        store.commit(sessions.merge_sessions(_union_distinct(current, batch), gap_seconds=300), name)
-    return store.read()
+    store = session_store(spark, folder)
+    store.add_events(read_table(spark, folder, "event_arrivals"))
+    return store.sessions()
+
+
+def merge_source_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sessions of the event table and of the arrivals, and merge them into those of all events."""
+    parts = [
+        write_table(
+            sessions.summarize_sessions(read_table(spark, folder, name).select(*EVENT_COLUMNS), 300),
+            job_folder(spark, "source_sessions", table_path(folder, name)),
+        )
+        for name in (EVENTS, "event_arrivals")
+    ]
+    merged = sessions.merge_sessions(*parts, gap_seconds=300).select(*SESSION_ROW_COLUMNS)
+    return write_table(merged, _out(spark, folder, "merged_sessions"))
 
 
 def session_change_log(spark: SparkSession, folder: str) -> DataFrame:
