@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import elapsed_seconds, utc_day
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
-from clicktrail.operators import engagement, products, quality, sessions
+from clicktrail.operators import absence, engagement, history, products, quality, sessions
 from clicktrail.plans.session_store import SessionStore
 from clicktrail.plans.storage import job_folder, try_read, write_table
 from clicktrail.sources import landing
@@ -392,6 +392,21 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.rolling_active_users(_events(spark, folder), 7)
 
 
+def return_time_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the share of users still away so many days after a session."""
+    return absence.return_time_curves(_events(spark, folder), 300)
+
+
+def category_timeouts_from_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's inactivity timeout, fitted to how long its users pause."""
+    return absence.category_timeouts(_events(spark, folder))
+
+
+def restated_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sessions and median duration per category, as first reported and with late events."""
+    return history.restated_daily_medians(read_table(spark, folder, "event_arrivals"), 300)
+
+
 # --- products -------------------------------------------------------------
 
 
@@ -582,6 +597,21 @@ def csv_category_median(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.median_session_duration(validate_events(landed), 300)
 
 
+def consolidate_event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all events of the event table, the arrivals and the landed files once, with their rows in each.
+
+    Beside the events lie the quarantined lines, and the files rejected for
+    their header.
+    """
+    landed = _land_lines(spark, folder, "history")
+    write_table(landing.rejected_files(_lines(spark, folder)), _lines_out(spark, folder, "rejected_files"))
+    merged = history.consolidate_events(
+        tableRows=_events(spark, folder), streamRows=read_table(spark, folder, "event_arrivals"),
+        fileRows=_landed(spark, landed, "good"),
+    )
+    return write_table(merged, _out(spark, folder, "event_history"))
+
+
 # --- arrival stream, read as a table --------------------------------------
 
 

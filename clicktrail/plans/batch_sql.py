@@ -434,3 +434,51 @@ WITH e AS (
 )
 SELECT category, day, count(DISTINCT userId) FILTER (d = day) AS dailyUsers, count(DISTINCT userId) AS weeklyUsers
 FROM days JOIN e ON e.d BETWEEN day - 6 AND day GROUP BY ALL"""
+
+MERGED_SOURCE_SESSIONS_SQL = _sessions(300, """(
+  SELECT category, product, userId, eventTime, eventType FROM click_events
+  UNION ALL SELECT category, product, userId, eventTime, eventType FROM event_arrivals)""") + """
+SELECT category, userId, sessionStartTime, sessionEndTime, sessionDuration, eventCount FROM sess"""
+
+# Every day's report anew from the events that had arrived by then, and the final one from all of them.
+RESTATED_DAILY_MEDIANS_SQL = """
+WITH e AS (
+  SELECT category, userId, eventTime, epoch_us(eventTime) // 1000000 AS s, min(arrivalTime) AS arrived
+  FROM event_arrivals WHERE category IS NOT NULL AND userId IS NOT NULL AND eventTime IS NOT NULL
+  GROUP BY category, userId, eventTime, product, eventType
+), days AS (
+  SELECT DISTINCT s // 86400 AS day FROM e
+), r AS (
+  SELECT category, userId, s, day AS report FROM e JOIN days ON epoch_us(arrived) // 1000000 < (day + 1) * 86400
+  UNION ALL SELECT category, userId, s, NULL FROM e
+), f AS (
+  SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY report, userId, category ORDER BY s) > 300 THEN 1 ELSE 0 END AS brk FROM r
+), o AS (
+  SELECT *, sum(brk) OVER (PARTITION BY report, userId, category ORDER BY s
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ordinal FROM f
+), sess AS (
+  SELECT report, category, min(s) // 86400 AS day, max(s) - min(s) AS duration FROM o GROUP BY report, category, userId, ordinal
+)
+SELECT category, DATE '1970-01-01' + day::INTEGER AS day, count(report) AS firstSessions,
+       count(*) - count(report) AS finalSessions,
+       quantile_disc(duration, 0.5) FILTER (report IS NOT NULL)::DOUBLE AS firstMedianSeconds,
+       quantile_disc(duration, 0.5) FILTER (report IS NULL)::DOUBLE AS finalMedianSeconds
+FROM sess WHERE report IS NULL OR report = day GROUP BY category, day"""
+
+RETURN_TIME_CURVES_SQL = """
+WITH e AS (
+  SELECT DISTINCT category, userId, epoch_us(eventTime) // 1000000 AS s FROM click_events
+  WHERE category IS NOT NULL AND userId IS NOT NULL AND eventTime IS NOT NULL
+), n AS (
+  SELECT *, lead(s) OVER (PARTITION BY userId, category ORDER BY s) AS next FROM e
+), a AS (
+  SELECT category, next IS NOT NULL AS back, (coalesce(next, (SELECT max(s) FROM e)) - s) // 86400 AS daysAway
+  FROM n WHERE next IS NULL OR next - s > 300
+), d AS (
+  SELECT category, daysAway, count(*) AS ended, count(*) FILTER (back) AS returned FROM a GROUP BY category, daysAway
+), r AS (
+  SELECT *, sum(ended) OVER (PARTITION BY category ORDER BY daysAway DESC)::BIGINT AS atRisk FROM d
+)
+SELECT category, daysAway, atRisk, returned,
+       list_aggregate(list(1 - returned / atRisk) OVER (PARTITION BY category ORDER BY daysAway), 'product') AS shareAway
+FROM r"""

@@ -9,7 +9,8 @@ extra ones. Every line is classified:
 * ``bad`` - quarantined, with a reason: ``quoting`` (a double-quoted field
   is not closed), ``field_count`` (more or fewer fields than the header) or
   ``bad_time`` (a non-empty eventTime that is not ``yyyy-MM-dd HH:mm:ss``
-  UTC); lines of a file whose header lacks an event column get ``header``;
+  UTC); lines of a file whose header lacks an event column, or names one twice,
+  get ``header``;
 * ``good`` - becomes one event row; fields are mapped by header name,
   empty fields, quoted or not, become NULL and everything else is kept verbatim.
 
@@ -65,7 +66,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its ``status``, ``reason`` and parsed event columns.
 
     Columns: file_name, line_no, line (as stored), text (without byte-order
-    mark and carriage return), status, reason, and the five event columns
+    mark and carriage return), header, status, reason, header_ok (whether the
+    file's header names each event column once), and the five event columns
     (filled for good lines only).
     """
     base = lines.select("file_name", "line_no", "line").withColumn("text", _clean(F.col("line")))
@@ -78,7 +80,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = _split_fields(F.col("text"))
     j = j.withColumn("__fields", fields)
     positions = {c: F.array_position(F.col("__names"), c) for c in EVENT_COLUMNS}
-    header_ok = F.lit(True)
+    # Each event column once: a second one of the same name would make the field's meaning unclear.
+    header_ok = F.size(F.filter("__names", lambda n: n.isin(*EVENT_COLUMNS))) == len(EVENT_COLUMNS)
     for c in EVENT_COLUMNS:
         header_ok = header_ok & (positions[c] > 0)
     raw = {
@@ -123,6 +126,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "header",
         "status",
         "reason",
+        F.col("__header_ok").alias("header_ok"),
         *[F.when(good, F.col(c)).alias(c) for c in ("category", "product", "userId")],
         F.when(good, F.col("__time")).alias("eventTime"),
         F.when(good, F.col("eventType")).alias("eventType"),
@@ -139,6 +143,17 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).filter(F.col("status") == "bad").select(*LINE_COLUMNS, "line", "reason")
 
 
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Files none of whose lines become events, as their first line is missing or no event header.
+
+    Columns: file_name, header and lines.
+    """
+    found = classify_lines(lines).groupBy("file_name").agg(
+        F.max("header").alias("header"), F.count(F.lit(1)).alias("lines"), F.bool_or("header_ok").alias("accepted")
+    )
+    return found.where(~F.coalesce("accepted", F.lit(False))).drop("accepted")
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: header text, line count, good / skipped / bad lines and repeated lines.
 

@@ -29,7 +29,8 @@ WITH c AS (
 ), f AS (
   SELECT *,
     len(fields) = len(names) AS count_ok,
-    coalesce(pc > 0 AND pp > 0 AND pu > 0 AND pt > 0 AND pe > 0, false) AS header_ok
+    coalesce(pc > 0 AND pp > 0 AND pu > 0 AND pt > 0 AND pe > 0 AND len(
+      [n FOR n IN names IF n IN ('category', 'product', 'userId', 'eventTime', 'eventType')]) = 5, false) AS header_ok
   FROM v
 ), u AS (
   SELECT *,
@@ -102,3 +103,13 @@ FROM o JOIN sess ON o.category IS NOT DISTINCT FROM sess.category AND o.userId I
 LANDED_CATEGORY_MEDIAN_SQL = _LANDED_SESSIONS + """
 SELECT category, quantile_disc(sessionDuration, 0.5)::DOUBLE AS categoryMedianSessionDurationSeconds
 FROM sess GROUP BY category"""
+
+EVENT_HISTORY_SQL = _CLASSIFIED + """
+, rows AS (
+  SELECT category, product, userId, eventTime, eventType, 1 AS a, 0 AS b, 0 AS c FROM click_events
+  UNION ALL SELECT category, product, userId, eventTime, eventType, 0, 1, 0 FROM event_arrivals
+  UNION ALL SELECT category, product, userId, eventTime, eventType, 0, 0, 1 FROM s WHERE status = 'good'
+)
+SELECT category, product, userId, eventTime, eventType,
+       sum(a)::BIGINT AS tableRows, sum(b)::BIGINT AS streamRows, sum(c)::BIGINT AS fileRows
+FROM rows GROUP BY ALL"""

@@ -31,6 +31,12 @@ CASES = [
     (batch.hot_key_report, batch_sql.HOT_KEYS_SQL),
     (batch.lookup_sessions, batch_sql.LOOKUP_SESSIONS_SQL),
     (batch.merge_session_batches, batch_sql.MERGED_SESSIONS_SQL),
+    (batch.upsert_sessions_store, batch_sql.MERGED_SESSIONS_SQL),
+    (batch.merge_source_sessions, batch_sql.MERGED_SOURCE_SESSIONS_SQL),
+    (batch.restated_daily_medians, batch_sql.RESTATED_DAILY_MEDIANS_SQL),
+    (batch.return_time_curves, batch_sql.RETURN_TIME_CURVES_SQL),
+    (batch.consolidate_event_history, landing_sql.EVENT_HISTORY_SQL),
+    (batch.csv_ingest_and_sessionize, landing_sql.LANDED_ENRICHED_EVENTS_SQL),
     (batch.session_change_log, batch_sql.SESSION_CHANGE_LOG_SQL),
     (batch.product_transition_counts, batch_sql.PRODUCT_TRANSITIONS_SQL),
     (batch.co_session_product_pairs, batch_sql.CO_SESSION_PAIRS_SQL),
