@@ -82,7 +82,7 @@ def test_a_change_that_fails_midway_leaves_the_store_as_it_was(spark, monkeypatc
     SessionStore(spark, path).add_events(events_df(spark, [("c", "p", "u", 0, "view")]))
     more = events_df(spark, [("c", "p", "u", 200, "view"), ("c", "p", "v", 0, "view")])
     broken = SessionStore(spark, path)
-    monkeypatch.setattr(broken, "_merge", lambda sessions: 1 / 0)
+    monkeypatch.setattr(broken, "_merge", lambda *rows: 1 / 0)
     try:
         broken.add_events(more)
     except ZeroDivisionError:
