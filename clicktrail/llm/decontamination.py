@@ -76,12 +76,14 @@ def _windows() -> Column:
         length, at = hit["length"], hit["at"]
         reach = F.when(length == WINDOW, WINDOW - K).otherwise(0)
         first, last = F.greatest(F.lit(0), at - reach), F.least(at, F.size("words") - length)
-        return F.transform(F.sequence(first, last), lambda s: F.struct(length.alias("length"), s.alias("start")))
+        return F.transform(F.sequence(first, last), lambda s: s.cast("long") * (WINDOW + 1) + length)
 
     def with_words(w: Column) -> Column:
-        gram = F.array_join(F.slice("words", w["start"] + 1, w["length"]), " ")
-        return F.struct(w["length"].alias("length"), w["start"].alias("start"), gram.alias("gram"))
+        length, start = (w % (WINDOW + 1)).cast("int"), F.floor(w / (WINDOW + 1)).cast("int")
+        gram = F.array_join(F.slice("words", start + 1, length), " ")
+        return F.struct(length.alias("length"), start.alias("start"), gram.alias("gram"))
 
+    # As plain numbers: Spark finds distinct numbers by hashing, but distinct structs by comparing all of them.
     return F.transform(F.array_distinct(F.flatten(F.transform("hits", starts))), with_words)
 
 

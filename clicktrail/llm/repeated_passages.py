@@ -8,8 +8,8 @@ is left. Each level only sends the windows that survived the one before.
 Documents are dealt into chunks by ranges of their id. A chunk sends the
 sorted distinct hashes of its windows, cut into ranges of hash values, and
 gets one bit back for each: no positions travel, and a passage that a chunk
-repeats thousands of times is sent once. There are as many chunks, and as many
-ranges, as the session has shuffle partitions.
+repeats thousands of times is sent once. The number of chunks, and of ranges,
+follows from the corpus's size, so a task's memory does not grow with it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from clicktrail.llm.hashing import window_hashes, word_hashes
 
 SHORTEST = 10
+#: Bytes of text in an average chunk; a task needs about ten times as much memory.
+CHUNK_BYTES = 32_000_000
 _BITS = "chunk int, part int, length int, bits binary"
 
 
@@ -156,7 +158,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     while lengths[0] % 2 == 0 and lengths[0] // 2 >= SHORTEST:
         lengths.insert(0, lengths[0] // 2)
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES + 1)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("at"), "doc_id", "text")
     inner = sorted(set(texts.where("doc_id is not null").approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts)))
     ranges = Bucketizer(splits=[float("-inf"), *(inner or [0.0]), float("inf")], inputCol="at", outputCol="range")

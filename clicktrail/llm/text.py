@@ -30,6 +30,40 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+#: Elements that :func:`fold` gathers before it sets them aside.
+FOLD_BLOCK = 256
+
+
+def fold(items: Column, state: Column, step, kind: str) -> Column:
+    """Go through an array with a running ``state``, and gather what each item gives.
+
+    ``step(state, item)`` returns the next state and an array of new elements
+    of type ``kind``. Spark copies the gathered elements at every step, so they
+    are set aside in blocks: the work grows little faster than the array, not
+    with its square.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def block(outer: Column, part: Column) -> Column:
+        def inner(acc: Column, item: Column) -> Column:
+            following, found = step(acc["state"], item)
+            return F.struct(following.alias("state"), F.concat(acc["found"], found).alias("found"))
+
+        return F.aggregate(
+            part, F.struct(outer["state"].alias("state"), none.alias("found")), inner,
+            lambda acc: F.struct(acc["state"].alias("state"), F.array_append(outer["blocks"], acc["found"]).alias("blocks")),
+        )
+
+    def whole(items: Column) -> Column:
+        parts = F.transform(
+            F.sequence(F.lit(1), F.size(items), F.lit(FOLD_BLOCK)), lambda i: F.slice(items, i, F.lit(FOLD_BLOCK))
+        )
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+        return F.when(F.size(items) > 0, F.aggregate(parts, start, block, lambda acc: F.flatten(acc["blocks"]))).otherwise(none)
+
+    return let(items, whole)
+
+
 def spaced_words(text: Column) -> Column:
     """The words between white space, as an array; none for NULL or blank text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
