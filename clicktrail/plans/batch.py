@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import elapsed_seconds, utc_day
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
-from clicktrail.operators import absence, engagement, history, products, quality, sessions
+from clicktrail.operators import absence, engagement, history, products, quality, sessions, summaries
 from clicktrail.plans.session_store import SessionStore
 from clicktrail.plans.storage import job_folder, try_read, write_table
 from clicktrail.sources import landing
@@ -402,6 +402,23 @@ def category_timeouts_from_data(spark: SparkSession, folder: str) -> DataFrame:
     return absence.category_timeouts(_events(spark, folder))
 
 
+def weekly_engagement_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each day's sessions and sketches of them, and report weeks from the sketches alone."""
+    stored = add_days_to_summaries(_events(spark, folder), _out(spark, folder, "daily_summaries"))
+    return summaries.engagement_by(stored, F.trunc("day", "week"), "week")
+
+
+def add_days_to_summaries(events: DataFrame, root: str) -> DataFrame:
+    """Add the days of ``events`` to the summaries under ``root``, replacing those that are there, and return all.
+
+    Other days' events are not needed: what a session past midnight shares
+    with its neighbours is read from the days' stored sessions.
+    """
+    days = summaries.day_sessions(events).hint("rebalance", "day")
+    parts = write_table(days, f"{root}/day_sessions", partition_by=("day",), dynamic=True)
+    return write_table(summaries.daily_summaries(parts), f"{root}/summaries")
+
+
 def restated_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's sessions and median duration per category, as first reported and with late events."""
     return history.restated_daily_medians(read_table(spark, folder, "event_arrivals"), 300)
