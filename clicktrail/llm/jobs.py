@@ -123,7 +123,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of each document and whether it passes all rules."""
-    judged = apply_quality_rules(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = apply_quality_rules(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )

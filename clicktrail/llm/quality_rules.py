@@ -16,17 +16,21 @@ from clicktrail.llm.text import SPACE, ascii_lower, let, spaced_words
 
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish; prose has some of them.
-STOP_WORDS = (
-    "the of and to in is that it for with as are was on be by this "
-    "der die und das den von zu mit ist nicht ein eine auf im "
-    "le la les de des et en un une que dans pour par sur "
-    "el los las del y por con para una se lo al"
-).split()
+#: Frequent function words by language; prose has many of them.
+STOP_WORDS = {
+    "en": "the of and to in is that it for with as are was on be by this",
+    "de": "der die und das den von zu mit ist nicht ein eine auf im",
+    "fr": "le la les de des et en un une que dans pour par sur",
+    "es": "el los las del y con por para una se lo al",
+    "it": "il di che è e la un per non sono con si del della",
+    "pt": "o a os as de do da em que não um uma com para",
+    "nl": "de het een van en in is dat op te zijn met voor niet",
+    "pl": "i w na z się nie do to że jest o jak za po",
+}
 
 
 class Rule(NamedTuple):
-    """``measure`` must lie between ``least`` and ``most``; None leaves that end open."""
+    """``measure`` must lie between ``least`` and ``most``; None leaves that end open, and a NULL measure passes."""
 
     measure: str
     least: float | None
@@ -43,7 +47,7 @@ BASE_RULES = (
 RULES = (
     Rule("mean_word_length", 2, 12),
     Rule("symbol_word_ratio", None, 0.10),
-    Rule("stop_words", 2, None),
+    Rule("stop_word_ratio", 0.05, None),
     Rule("duplicate_line_ratio", None, 0.30),
     Rule("bullet_line_ratio", None, 0.90),
     Rule("ellipsis_line_ratio", None, 0.30),
@@ -84,11 +88,18 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
     NULL text counts as empty and has zeros everywhere. Columns of the input
     that bear a measure's name are replaced; all others stay.
+
+    ``stop_word_ratio`` is NULL, as it says nothing, for languages that have no
+    list: where ``lang``, if ``docs`` has it, names another one, and for texts
+    half of whose words lack Latin letters.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     n = F.greatest(F.col("n_words"), F.lit(1))
     lines = F.greatest(F.size("__lines"), F.lit(1))
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
+    stop = sorted({word for words in STOP_WORDS.values() for word in words.split()})
+    latin = F.size(F.filter("__words", lambda w: w.rlike("[A-Za-z]"))) * 2 > F.size("__words")
+    if "lang" in docs.columns:
+        latin = latin & (F.isnull("lang") | F.lower(F.left(F.col("lang").cast("string"), F.lit(2))).isin(*STOP_WORDS))
     return (
         docs.withColumns({
             "__words": spaced_words(F.col("text")),
@@ -105,7 +116,9 @@ def measure_quality(docs: DataFrame) -> DataFrame:
             "repeated_word_ratio": F.col("n_repeat_words") / n,
             "mean_word_length": F.col("word_chars") / n,
             "symbol_word_ratio": F.col("n_symbols") / n,
-            "stop_words": F.size(F.array_intersect(F.transform("__words", ascii_lower), stop)),
+            "stop_word_ratio": F.when(
+                latin | (F.col("n_words") == 0), F.size(F.filter("__words", lambda w: ascii_lower(w).isin(*stop))) / n
+            ),
             "duplicate_line_ratio": F.col("n_dup_lines") / lines,
             "bullet_line_ratio": F.size(F.filter("__lines", lambda x: x.rlike("^\\s*[-*•]"))) / lines,
             "ellipsis_line_ratio": F.size(F.filter("__lines", lambda x: x.rlike("(\\.\\.\\.|…)\\s*$"))) / lines,
@@ -120,9 +133,9 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     ok = F.lit(True)
     for rule in rules:
         if rule.least is not None:
-            ok = ok & (F.col(rule.measure) >= rule.least)
+            ok = ok & F.coalesce(F.col(rule.measure) >= rule.least, F.lit(True))
         if rule.most is not None:
-            ok = ok & (F.col(rule.measure) <= rule.most)
+            ok = ok & F.coalesce(F.col(rule.measure) <= rule.most, F.lit(True))
     return ok
 
 
