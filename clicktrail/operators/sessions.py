@@ -392,20 +392,22 @@ def lookup_sessions(events: DataFrame, index: DataFrame) -> DataFrame:
     NULL ``sessionId``.
 
     Events are matched on (pair, time), which spreads even the busiest pair
-    over all tasks; only the events that find no entry (rows without a time,
-    or times the index lacks) are checked for their pair, a much smaller set.
+    over all tasks. Those that find no entry are then checked for their pair;
+    the others take part in that join too, but spread out and without a key,
+    so that events are read once and the index twice.
     """
     validate_events(events, reserved=("sessionId",))
     if "sessions" in index.columns:
         entries = index.select(*KEYS, F.explode("sessions").alias("eventTime", "sessionId"))
     else:
         entries = index.select(*KEYS, "eventTime", "sessionId")
-    on = [*KEYS, "eventTime"]
-    matched = events.join(entries, on)
-    rest = events.join(entries.select(*on), on, "left_anti")
-    pairs = entries.select(*KEYS).distinct()
-    unmatched = rest.join(pairs, list(KEYS), "left_semi").withColumn("sessionId", F.lit(None).cast("string"))
-    return matched.select(*events.columns, "sessionId").unionByName(unmatched.select(*events.columns, "sessionId"))
+    found = events.join(entries, [*KEYS, "eventTime"], "left")
+    lost = F.col("sessionId").isNull()
+    spread = F.when(lost, F.lit(0).cast("long")).otherwise(F.xxhash64("eventTime", "userId"))
+    asking = found.select(*events.columns, "sessionId", spread.alias("__at"), *[F.when(lost, F.col(k)).alias(f"__{k}") for k in KEYS])
+    pairs = entries.select(*[F.col(k).alias(f"__{k}") for k in KEYS]).distinct().withColumns({"__at": F.lit(0).cast("long"), "__known": F.lit(True)})
+    known = asking.join(pairs, ["__at", *[f"__{k}" for k in KEYS]], "left")
+    return known.filter(F.col("sessionId").isNotNull() | F.col("__known")).select(*events.columns, "sessionId")
 
 
 MERGE_COLUMNS = ("category", "userId", "sessionStartTime", "sessionEndTime", "sessionDuration", "eventCount")
