@@ -5,9 +5,14 @@ first, so groups of exact copies cost one row each. MinHash samples are cut
 into bands; sets that share a band may be similar. The same samples are
 folded into an odd sketch, a parity bitmap: the bits in which two sketches
 differ tell how many samples differ, precisely so for high similarities.
-Sets joined by bands are compared in blocks by their sketches, and what
-passes is confirmed on the full sets. Only links that connect something new
-leave a block, so a large group never emits all its pairs.
+Sets joined by bands form clusters. They are compared in blocks by their
+sketches, and what passes is confirmed on the full sets. Only links that
+connect something new leave a block, so a large group never emits all its pairs.
+
+A cluster of several blocks is compared in two steps. First each block is
+compared by itself and with the cluster's first member. In a group of near
+copies that links nearly all, so only the few left over are then compared with
+the other blocks: the work follows the group's size, not its square.
 """
 
 from __future__ import annotations
@@ -110,6 +115,10 @@ def _sign(n_bands: int):
     return run
 
 
+#: A place in a comparison: those of one cluster and number meet there. With two sides, only across them.
+SEATS = f"array<struct<cluster:{KEY},number:bigint,side:int>>"
+
+
 def _with_sets(n_bands: int):
     def run(batches):
         for batch in batches:
@@ -117,26 +126,27 @@ def _with_sets(n_bands: int):
                 sets = [shingle_set(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[part.column(c) for c in ("node", "cluster", "block", "blocks")],
+                        *[part.column(c) for c in ("node", "known", "seats")],
                         pa.array([odd_sketch(min_hashes(s, n_bands)) for s in sets], pa.binary()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    ["node", "cluster", "block", "blocks", "sketch", "shingles"],
+                    ["node", "known", "seats", "sketch", "shingles"],
                 )
 
     return run
 
 
 def _links(percent: int):
-    """Compare the members of a block, or of two blocks, and return the links that connect them."""
+    """Compare those who meet, and return the links that connect what was not known to be connected."""
     limit = most_odd_bits(percent / 100, band_count(percent))
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node")
-        block = np.array(table.column("block"))
+        side = np.array(table.column("side"))
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         sketches = np.array([np.frombuffer(s, np.uint64) for s in table.column("sketch").to_pylist()])
-        parent = list(range(len(nodes)))
+        _, first, known = np.unique(np.array(table.column("known")), return_index=True, return_inverse=True)
+        parent = first[known].tolist()
 
         def root(i: int) -> int:
             while parent[i] != i:
@@ -144,12 +154,12 @@ def _links(percent: int):
                 i = parent[i]
             return i
 
-        pairs = []
+        pairs, two_sides = [], side.min() != side.max()
         for i in range(len(nodes) - 1):
             odd = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             there = odd <= limit
-            if block[0] != block[-1] or len(set(block)) > 1:
-                there &= block[i + 1 :] != block[i]
+            if two_sides:
+                there &= side[i + 1 :] != side[i]
             js = np.flatnonzero(there)
             pairs.append(np.stack([odd[js], np.full(len(js), i), js + i + 1], axis=1))
         links = []
@@ -194,26 +204,39 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     near = banded.join(hubs.select("band", "hub"), "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(near.distinct()).checkpoint()
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = clusters.join(sizes, "component").select(
-        "node", F.col("component").alias("cluster"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
+        "node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
     ).checkpoint()
-    full = (
-        texts.join(_small(members), "node")
-        .dropDuplicates(["node"])
-        .select("node", "text", "cluster", "block", "blocks")
-        .mapInArrow(
-            _with_sets(n_bands), f"node {KEY}, cluster {KEY}, block int, blocks int, sketch binary, shingles binary"
+
+    def compare(seated: DataFrame) -> DataFrame:
+        """Links between those who share a seat; ``seated`` has node, known and seats."""
+        sets = texts.join(_small(seated), "node").dropDuplicates(["node"]).select("node", "text", "known", "seats").mapInArrow(
+            _with_sets(n_bands), f"node {KEY}, known long, seats {SEATS}, sketch binary, shingles binary"
         )
-    )
-    facing = full.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    links = (
-        facing.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cluster", "low", "high", "node", "block", "sketch", "shingles")
-        .groupBy("cluster", "low", "high")
-        .applyInArrow(_links(percent), f"a {KEY}, b {KEY}")
-    )
+        return sets.select("node", "known", "sketch", "shingles", F.inline("seats")).groupBy("cluster", "number").applyInArrow(
+            _links(percent), f"a {KEY}, b {KEY}"
+        )
+
+    def seats(numbers: Column, side: int) -> Column:
+        return F.transform(numbers, lambda n: F.struct(F.col("cluster"), n.alias("number"), F.lit(side).alias("side")))
+
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.when(F.col("node") == F.col("cluster"), every_block).otherwise(F.array("block"))
+    links = compare(members.select("node", F.xxhash64("node").alias("known"), seats(own, 0).cast(SEATS).alias("seats"))).checkpoint()
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        linked = connected_components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+        parts = large.join(linked.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+        # A cluster's first member is the least of all, so it names its part.
+        left_over = F.col("part") != F.col("cluster")
+        counts = parts.where(left_over).groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("others"))
+        facing = parts.join(counts, "cluster").withColumn("other", F.pmod(F.xxhash64("node"), F.col("others")))
+        as_member = seats(F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") - 1), lambda o: o * F.col("blocks") + F.col("block")), 0)
+        as_other = seats(F.transform(every_block, lambda b: F.col("other") * F.col("blocks") + b), 1)
+        both = F.when(left_over, F.concat(as_member, as_other)).otherwise(as_member)
+        again = facing.select("node", F.xxhash64("part").alias("known"), both.cast(SEATS).alias("seats")).checkpoint()
+        links = links.union(compare(again))
     groups = connected_components(links).withColumnRenamed("node", "linked")
     named = classes.select("set_key", "node").join(groups, F.col("node") == F.col("linked"), "left").select(
         "set_key", F.coalesce("component", "node").alias("first")

@@ -57,6 +57,25 @@ def test_near_duplicates(documents, texts, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_large_groups_of_near_duplicates_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("clicktrail.llm.near_duplicates.BLOCK", 8)
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):  # one group around a text, and chains that drift away from it
+        copy = list(words)
+        copy[draw.randrange(120)] = f"x{i}"
+        texts.append((i, " ".join(copy)))
+    for chain in range(4):
+        drifting = list(words)
+        for i in range(25):
+            drifting[4 * i : 4 * i + 2] = [f"c{chain}", f"d{i}"]
+            texts.append((1000 + 100 * chain + i, " ".join(drifting)))
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in near_duplicate_groups(docs).collect()} == groups_by_hand(texts)
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [
