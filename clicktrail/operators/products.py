@@ -181,41 +181,50 @@ def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns) -> Data
     return label_rows(keyed, wanted, gap_seconds, distinct_on=list(columns))
 
 
-def product_transitions(
-    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = 10
-) -> DataFrame:
-    """Count moves from one product to a different next product within sessions.
-
-    Rows with a time and a product are ordered by (eventTime, product) inside
-    their session. The order is cut into time slices: consecutive pairs
-    inside a slice come from a window per (session, slice), and the move from
-    one slice's last row to the next slice's first row from a window over one
-    row per slice. No window ever holds a whole session.
+def session_steps(labelled: DataFrame, slice_seconds: int = 10) -> DataFrame:
+    """Each product of a session with the next one in it, ordered by (eventTime, product).
+
+    ``labelled`` are events with a time and the ``ordinal`` of their session.
+    The last product of a session has a NULL ``toProduct``; there, ``bought``
+    tells whether any row of the session is a purchase. Rows without a product
+    count for that only. The order is cut into time slices: steps inside a
+    slice come from a window per (session, slice), and those from one slice's
+    last product to the next slice's first from a window over one row per
+    slice. No window ever holds all rows of a session.
     """
-    validate_events(events)
-    keyed = events.dropna(subset=["userId", "category"])
-    rows = (
-        assign_session_ordinals(keyed, gap_seconds)
-        .filter(F.col("eventTime").isNotNull() & F.col("product").isNotNull())
-        .select("userId", "category", "ordinal", "eventTime", "product")
-        .withColumn("__slice", F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)))
-    )
     session = ["userId", "category", "ordinal"]
-    w_in = Window.partitionBy(*session, "__slice").orderBy("eventTime", "product")
-    inner = rows.select(
-        "category", F.lag("product").over(w_in).alias("fromProduct"), F.col("product").alias("toProduct")
+    rows = labelled.select(
+        *session, "eventTime", "product", (F.col("eventType") == "purchase").alias("__bought"),
+        F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)).alias("__slice"),
     )
-    order_key = F.struct("eventTime", "product")
-    ends = rows.groupBy(*session, "__slice").agg(
-        F.min_by("product", order_key).alias("__first"), F.max_by("product", order_key).alias("__last")
+    in_slice = Window.partitionBy(*session, "__slice").orderBy("eventTime", "product")
+    inner = rows.filter(F.col("product").isNotNull()).select(
+        "category", F.lag("product").over(in_slice).alias("fromProduct"), F.col("product").alias("toProduct"),
+        F.lit(False).alias("bought"),
+    ).filter(F.col("fromProduct").isNotNull())
+    place = F.when(F.col("product").isNotNull(), F.struct("eventTime", "product"))
+    slices = rows.groupBy(*session, "__slice").agg(
+        F.min_by("product", place).alias("__first"), F.max_by("product", place).alias("__last"),
+        F.coalesce(F.max("__bought"), F.lit(False)).alias("__bought"),
     )
-    w_slices = Window.partitionBy(*session).orderBy("__slice")
-    across = ends.select(
-        "category", F.lag("__last").over(w_slices).alias("fromProduct"), F.col("__first").alias("toProduct")
-    )
-    moves = inner.unionByName(across).filter(
-        F.col("fromProduct").isNotNull() & (F.col("fromProduct") != F.col("toProduct"))
+    whole = Window.partitionBy(*session)
+    across = (
+        slices.withColumn("bought", F.max("__bought").over(whole))
+        .filter(F.col("__first").isNotNull())
+        .select("category", F.col("__last").alias("fromProduct"),
+                F.lead("__first").over(whole.orderBy("__slice")).alias("toProduct"), "bought")
     )
+    return inner.unionByName(across)
+
+
+def product_transitions(
+    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = 10
+) -> DataFrame:
+    """Count moves from one product to a different next product within sessions."""
+    validate_events(events)
+    keyed = events.dropna(subset=["userId", "category"])
+    rows = assign_session_ordinals(keyed, gap_seconds).dropna(subset=["eventTime", "product"])
+    moves = session_steps(rows, slice_seconds).filter(F.col("fromProduct") != F.col("toProduct"))
     return moves.groupBy("category", "fromProduct", "toProduct").agg(F.count(F.lit(1)).alias("transitions"))
 
 
