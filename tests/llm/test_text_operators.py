@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 
 from clicktrail.llm import bpe
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.importance import importance_weights, resample
+from clicktrail.llm.importance import bucket_count, importance_weights, resample
 from clicktrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.toxicity import ToxicField, fit_toxic_field, tag_toxic_spans
@@ -215,3 +216,31 @@ def test_importance_resampling_prefers_the_target(spark, no_documents):
     assert len(picked) == round(0.4 * 602) and sum(d % 2 == 0 for d in picked) > 0.98 * len(picked)
     assert {r["log_weight"] for r in chosen.where("doc_id > 600").collect()} == {0.0}
     assert resample(importance_weights(no_documents, docs)).count() == 0
+
+
+def test_importance_weights_equal_those_worked_out_in_python(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("sun Sea tax law".split(), k=rng.randrange(1, 12)))) for i in range(80)]
+    rows += [(80, None), (81, " "), (3, "sun sun")]
+    good = {i for i in range(0, 80, 3)}
+    grams = []
+    for doc, text in rows:
+        words = (text or "").lower().split()
+        grams.append((doc, [(w,) for w in words] + list(zip(words, words[1:]))))
+    raw = Counter(g for _, found in grams for g in found)
+    target = Counter(g for doc, found in grams if doc in good for g in found)
+    sizes = 10_000 + sum(raw.values()), 10_000 + sum(target.values())
+    expected = [
+        (doc, len(found), round(sum(math.log((target[g] + 1) / sizes[1]) - math.log((raw[g] + 1) / sizes[0]) for g in found), 9))
+        for doc, found in grams
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = importance_weights(docs, spark.createDataFrame([(i,) for i in good], "doc_id long"))
+    assert Counter((r.doc_id, r.n_grams, round(r.log_weight, 9)) for r in got.collect()) == Counter(expected)
+
+
+def test_buckets_grow_with_the_corpus(spark):
+    docs = spark.range(8).selectExpr("id as doc_id", "repeat('word ', 4000000) as text")
+    assert bucket_count(docs.where("doc_id = 0")) == round(3 * 20_000_000**0.5)
+    assert bucket_count(docs) == round(3 * 160_000_000**0.5)
+    assert bucket_count(docs.where("doc_id < 0")) == 10_000
