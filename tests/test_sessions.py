@@ -242,3 +242,18 @@ def test_lookup_with_a_partial_index(spark):
     got = sorted(((r.userId, r.eventTime is None, r.sessionId) for r in S.lookup_sessions(df, index).collect()),
                  key=lambda x: (x[0], x[1], x[2] or ""))
     assert got == [("u", False, None), ("u", False, "0"), ("u", True, None)]
+
+
+def test_lookup_spreads_events_that_find_their_entry(spark):
+    df = events_df(spark, [("c", "p", f"user {i}", i, "view") for i in range(200)])
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        looked = S.lookup_sessions(df, S.session_index_entries(df, 300))
+        per_task = [r["count"] for r in looked.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 200 and max(per_task) < 100
