@@ -224,24 +224,20 @@ def _as_tuples(node):
     return (split.featureIndex(), float(split.threshold()), _as_tuples(node.leftChild()), _as_tuples(node.rightChild()))
 
 
-def fit_candidate_model(
-    docs: DataFrame, sample_docs: int = 20_000, trees: int = 12, depth: int = 4, precision: float = 0.95
-) -> CandidateModel | None:
+def fit_candidate_model(docs: DataFrame, trees: int = 12, depth: int = 4, precision: float = 0.95) -> CandidateModel | None:
     """Learn to tell personal data from other candidates.
 
-    Trains on the candidates of about ``sample_docs`` documents, chosen by a
-    hash of their text; that is all the documents of a smaller table. A fifth
-    of the candidates is held out, and each kind's threshold is the lowest
-    score at which ``precision`` of the held-out candidates at or above it
-    are confirmed. Returns None where the sample lacks confirmed or
-    unconfirmed candidates; then only the strict patterns apply.
+    Trains on the candidates of all documents. Those with the same features
+    are counted and become one weighted row, so what is learned from is as
+    small as the variety of formats. A fifth of the candidates is held out,
+    and each kind's threshold is the lowest score at which ``precision`` of
+    the held-out candidates at or above it are confirmed. Returns None where
+    confirmed or unconfirmed candidates are lacking; then only the strict
+    patterns apply.
     """
-    keep_one_in = max(1, docs.count() // sample_docs)
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(keep_one_in)) == 0
-    )
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     strict = _strict(F.col("text"))
-    found = sample.select(
+    found = texts.select(
         F.xxhash64("text").alias("part"), _candidates(F.col("text")).alias("candidates"),
         *[spans.alias(f"strict_{kind}") for kind, spans in strict.items()],
     )
@@ -253,21 +249,24 @@ def fit_candidate_model(
     rows = found.select("part", F.explode_outer(F.concat(*map(labelled, KINDS))).alias("x")).where("x is not null").select(
         "part", F.col("x.touches").cast("double").alias("label"), "x.c.*"
     )
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64("part", "start"), F.lit(5)) == 0).coalesce(4).persist()
+    held_out = (F.pmod(F.xxhash64("part", "start"), F.lit(5)) == 0).alias("held_out")
+    rows = rows.groupBy(held_out, "name", "label", *FEATURES).agg(F.count("*").cast("double").alias("n")).persist()
     train = rows.where(~F.col("held_out"))
     if train.select("label").distinct().count() < 2:
         rows.unpersist()
         return None
     fitted = GBTClassifier(
-        labelCol="label", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, checkpointInterval=-1
-    ).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", "label"))
+        labelCol="label", weightCol="n", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, checkpointInterval=-1
+    ).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", "label", "n"))
     model = CandidateModel(
         tuple(_as_tuples(t._java_obj.rootNode()) for t in fitted.trees), tuple(fitted.treeWeights), {}
     )
     scored = rows.where("held_out").select(
-        "name", "label", F.floor(model.score(F.struct(*FEATURES)) * 100).alias("percent")
+        "name", "label", "n", F.floor(model.score(F.struct(*FEATURES)) * 100).alias("percent")
     )
-    counts = scored.groupBy("name", "percent").agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    counts = scored.groupBy("name", "percent").agg(
+        F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("right")
+    ).collect()
     rows.unpersist()
     for kind in KINDS:
         total = right = 0

@@ -73,6 +73,15 @@ def test_model_finds_numbers_without_their_country_mark(spark):
     assert spans == {1: [(8, 3, 24)], 2: []}
 
 
+def test_model_learns_from_every_document_of_a_large_table(spark):
+    # Made-up numbers in a few of 60,000 documents, all outside the third that one hash of the text would pick.
+    rows = [(i, f"please call +1 ({200 + i}) 555-{1000 + i} today") for i in range(300)]
+    rows += [(1000 + i, f"order no {10_000_000 + 7919 * i} was sent") for i in range(300)]
+    few = spark.createDataFrame(rows, "doc_id long, text string").where("pmod(xxhash64(text), 3) != 0")
+    model = pii.fit_candidate_model(few.union(spark.range(10_000, 70_000).selectExpr("id", "'no numbers here'")))
+    assert model is not None and "phone" in model.thresholds
+
+
 def benchmark_windows(items) -> dict[tuple, set]:
     windows = defaultdict(set)
     for item, text in items:
