@@ -38,8 +38,8 @@ def test_core_runs_without_python(no_aqe):
 def test_summary_shuffles_events_once_then_only_runs(no_aqe):
     plan = _plan(S.summarize_sessions(events_df(no_aqe, _rows())))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # ticks by (pair, second); ticks by (pair, slice); runs by pair.
-    assert len(exchanges) == 3
+    # events by (pair, slice); slices by pair.
+    assert len(exchanges) == 2
     assert any("__slice" in e for e in exchanges)
 
 
@@ -56,7 +56,8 @@ def test_labelling_reads_events_twice_and_aggregates_ticks_once(no_aqe, tmp_path
     plan = _plan(S.enrich_with_sessions(no_aqe.read.parquet(path)))
     assert plan.count("FileScan parquet") == 2
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len([e for e in exchanges if "__tk" in e]) == 1
+    assert len([e for e in exchanges if "__slice" in e]) == 1
+    assert len(exchanges) == 2
 
 
 def test_top_n_limits_each_window_partition(no_aqe):
