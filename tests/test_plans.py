@@ -60,6 +60,13 @@ def test_labelling_reads_events_twice_and_aggregates_ticks_once(no_aqe, tmp_path
     assert len(exchanges) == 2
 
 
+def test_labelling_in_milliseconds_shuffles_events_twice(no_aqe):
+    plan = _plan(S.enrich_with_sessions_ms(events_df(no_aqe, _rows())))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Events by (pair, slice), slices by pair, then both sides of the join that labels the events.
+    assert len(exchanges) == 4
+
+
 def test_top_n_limits_each_window_partition(no_aqe):
     plan = _plan(P.rank_products(events_df(no_aqe, _rows()), top_n=3))
     assert "WindowGroupLimit" in plan
