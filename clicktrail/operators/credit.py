@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
 from clicktrail.operators.products import session_steps
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -94,7 +94,7 @@ def purchase_credit(
     validate_events(events)
     known = events.select(*EVENT_COLUMNS).dropna(subset=["category", "userId", "eventTime"]).distinct()
     steps = (
-        session_steps(assign_session_ordinals(known, gap_seconds))
+        session_steps(known, gap_seconds)
         .groupBy("category", "fromProduct", "toProduct")
         .agg(F.count("*").alias("n"), F.count_if(F.col("bought") & F.col("toProduct").isNull()).alias("bought"))
         .withColumnRenamed("fromProduct", "product")

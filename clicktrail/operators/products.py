@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import elapsed_seconds, epoch_seconds, segment_of, utc_day
 from clicktrail.functions.schema import validate_events
-from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals, label_rows
+from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS, assign_session_ordinals, label_rows, number_sessions, time_slice
 
 
 def user_product_dwell(events: DataFrame) -> DataFrame:
@@ -181,50 +181,54 @@ def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns) -> Data
     return label_rows(keyed, wanted, gap_seconds, distinct_on=list(columns))
 
 
-def session_steps(labelled: DataFrame, slice_seconds: int = 10) -> DataFrame:
+def session_steps(
+    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = DEFAULT_GAP_SECONDS
+) -> DataFrame:
     """Each product of a session with the next one in it, ordered by (eventTime, product).
 
-    ``labelled`` are events with a time and the ``ordinal`` of their session.
-    The last product of a session has a NULL ``toProduct``; there, ``bought``
-    tells whether any row of the session is a purchase. Rows without a product
-    count for that only. The order is cut into time slices: steps inside a
-    slice come from a window per (session, slice), and those from one slice's
-    last product to the next slice's first from a window over one row per
-    slice. No window ever holds all rows of a session.
+    ``events`` have a user, category and time. The last product of a session
+    has a NULL ``toProduct``; there, ``bought`` tells whether any row of the
+    session is a purchase. Rows without a product count for that only.
+
+    The order is cut into time slices no longer than the timeout, each of which
+    lies in one session. Steps inside a slice come from a window per (pair,
+    slice), and those from one slice's last product to the next slice's first
+    from windows over one row per slice, which also find where sessions end.
+    Both read the same shuffled events, and no window holds all rows of a session.
     """
-    session = ["userId", "category", "ordinal"]
-    rows = labelled.select(
-        *session, "eventTime", "product", (F.col("eventType") == "purchase").alias("__bought"),
-        F.floor(epoch_seconds("eventTime") / F.lit(slice_seconds)).alias("__slice"),
-    )
-    in_slice = Window.partitionBy(*session, "__slice").orderBy("eventTime", "product")
-    inner = rows.filter(F.col("product").isNotNull()).select(
-        "category", F.lag("product").over(in_slice).alias("fromProduct"), F.col("product").alias("toProduct"),
-        F.lit(False).alias("bought"),
-    ).filter(F.col("fromProduct").isNotNull())
+    pair = ["userId", "category"]
+    rows = events.select(
+        *pair, time_slice(gap_seconds, "s", slice_seconds).alias("__slice"), "eventTime", "product",
+        (F.col("eventType") == "purchase").alias("bought"),
+    ).repartition(*pair, "__slice")
+    earlier = Window.partitionBy(*pair, "__slice").orderBy("eventTime", "product").rowsBetween(Window.unboundedPreceding, -1)
+    inner = rows.select(
+        "category", F.last("product", ignorenulls=True).over(earlier).alias("fromProduct"), F.col("product").alias("toProduct"), "bought"
+    ).filter(F.col("fromProduct").isNotNull() & F.col("toProduct").isNotNull())
     place = F.when(F.col("product").isNotNull(), F.struct("eventTime", "product"))
-    slices = rows.groupBy(*session, "__slice").agg(
-        F.min_by("product", place).alias("__first"), F.max_by("product", place).alias("__last"),
-        F.coalesce(F.max("__bought"), F.lit(False)).alias("__bought"),
+    slices = rows.groupBy(*pair, "__slice").agg(
+        F.min("eventTime").alias("__first"), F.max("eventTime").alias("__last"),
+        F.min(place)["product"].alias("__from"), F.max(place)["product"].alias("__to"),
+        F.coalesce(F.max("bought"), F.lit(False)).alias("__bought"),
     )
-    whole = Window.partitionBy(*session)
+    session = Window.partitionBy(*pair, "__ord")
     across = (
-        slices.withColumn("bought", F.max("__bought").over(whole))
-        .filter(F.col("__first").isNotNull())
-        .select("category", F.col("__last").alias("fromProduct"),
-                F.lead("__first").over(whole.orderBy("__slice")).alias("toProduct"), "bought")
+        number_sessions(slices, gap_seconds, "s", pair)
+        .withColumn("bought", F.max("__bought").over(session))
+        .filter(F.col("__from").isNotNull())
+        .select("category", F.col("__to").alias("fromProduct"),
+                F.lead("__from").over(session.orderBy("__slice")).alias("toProduct"), "bought")
     )
     return inner.unionByName(across)
 
 
 def product_transitions(
-    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = 10
+    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = DEFAULT_GAP_SECONDS
 ) -> DataFrame:
     """Count moves from one product to a different next product within sessions."""
     validate_events(events)
-    keyed = events.dropna(subset=["userId", "category"])
-    rows = assign_session_ordinals(keyed, gap_seconds).dropna(subset=["eventTime", "product"])
-    moves = session_steps(rows, slice_seconds).filter(F.col("fromProduct") != F.col("toProduct"))
+    known = events.dropna(subset=["userId", "category", "eventTime"])
+    moves = session_steps(known, gap_seconds, slice_seconds).filter(F.col("fromProduct") != F.col("toProduct"))
     return moves.groupBy("category", "fromProduct", "toProduct").agg(F.count(F.lit(1)).alias("transitions"))
 
 

@@ -70,3 +70,10 @@ def test_labelling_in_milliseconds_shuffles_events_twice(no_aqe):
 def test_top_n_limits_each_window_partition(no_aqe):
     plan = _plan(P.rank_products(events_df(no_aqe, _rows()), top_n=3))
     assert "WindowGroupLimit" in plan
+
+
+def test_product_moves_shuffle_events_once(no_aqe):
+    plan = _plan(P.product_transitions(events_df(no_aqe, _rows())))
+    # Events by (pair, slice), used twice; slices by pair; moves by their products.
+    assert len(set(re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))) == 3
+    assert plan.count("ReusedExchange") == 1
