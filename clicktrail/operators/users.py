@@ -18,6 +18,7 @@ def user_profiles(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     distinct products, distinct categories and distinct active minutes."""
     validate_events(events)
     users = events.filter(F.col("userId").isNotNull())
+    # Sessions hold every event of their user and category, so they tell both without another look at the events.
     sess = (
         summarize_sessions(users, gap_seconds)
         .groupBy("userId")
@@ -25,18 +26,17 @@ def user_profiles(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
             F.count(F.lit(1)).alias("sessions"),
             F.coalesce(F.avg("sessionDuration"), F.lit(0.0)).alias("meanSessionSeconds"),
             F.coalesce(F.max("sessionDuration"), F.lit(0)).alias("longestSessionSeconds"),
+            F.sum("eventCount").alias("events"),
+            F.countDistinct("category").alias("categories"),
         )
     )
-    # Counting several distinct columns multiplies the rows, so repeats are folded first.
-    minute = F.floor(epoch_seconds("eventTime") / 60).alias("minute")
-    folded = users.groupBy("userId", "product", "category", minute).agg(F.count(F.lit(1)).alias("events"))
-    activity = folded.groupBy("userId").agg(
-        F.sum("events").alias("events"),
-        F.countDistinct("product").alias("products"),
-        F.countDistinct("category").alias("categories"),
-        F.countDistinct("minute").alias("activeMinutes"),
+    minute = F.floor(epoch_seconds("eventTime") / 60)
+    activity = users.select("userId", "product", minute.alias("minute")).groupBy("userId").agg(
+        F.countDistinct("product").alias("products"), F.countDistinct("minute").alias("activeMinutes")
+    )
+    return sess.join(activity, "userId").select(
+        "userId", "sessions", "meanSessionSeconds", "longestSessionSeconds", "events", "products", "categories", "activeMinutes"
     )
-    return sess.join(activity, "userId")
 
 
 def engagement_clusters(

@@ -10,6 +10,7 @@ import pytest
 from clicktrail.operators import engagement as E
 from clicktrail.operators import products as P
 from clicktrail.operators import sessions as S
+from clicktrail.operators import users as U
 from tests.conftest import events_df
 
 
@@ -77,3 +78,11 @@ def test_product_moves_shuffle_events_once(no_aqe):
     # Events by (pair, slice), used twice; slices by pair; moves by their products.
     assert len(set(re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))) == 3
     assert plan.count("ReusedExchange") == 1
+
+
+def test_user_profiles_group_events_by_user_without_folding_them_first(no_aqe):
+    plan = _plan(U.user_profiles(events_df(no_aqe, _rows())))
+    # Only products and minutes are counted from events; categories and events come from the sessions.
+    expands = [line for line in plan.split("\n") if "Expand [" in line]
+    assert len(expands) == 1 and "category" not in expands[0]
+    assert not re.search(r"Exchange hashpartitioning\(userId[^)]*product[^)]*category[^)]*minute", plan)
