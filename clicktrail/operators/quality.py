@@ -21,17 +21,27 @@ from clicktrail.functions.columns import session_id
 COMMON_EVENT_TYPES = ("view", "click", "scroll", "add_to_cart", "search", "purchase")
 
 
+def _equal_rows_together(events: DataFrame) -> DataFrame:
+    """The event columns, with equal rows in one partition.
+
+    Few rows have copies, so combining them before the shuffle saves next to
+    nothing, but keeps all events of an input file in the memory of one task.
+    """
+    return events.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS)
+
+
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per distinct full event row; NULL matches NULL, text compared exactly."""
     validate_events(events)
-    return events.select(*EVENT_COLUMNS).distinct()
+    return _equal_rows_together(events).distinct()
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event rows stored more than once, with their number of copies."""
     validate_events(events)
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        _equal_rows_together(events)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

@@ -9,6 +9,7 @@ import pytest
 
 from clicktrail.operators import engagement as E
 from clicktrail.operators import products as P
+from clicktrail.operators import quality as Q
 from clicktrail.operators import sessions as S
 from clicktrail.operators import users as U
 from tests.conftest import events_df
@@ -86,3 +87,11 @@ def test_user_profiles_group_events_by_user_without_folding_them_first(no_aqe):
     expands = [line for line in plan.split("\n") if "Expand [" in line]
     assert len(expands) == 1 and "category" not in expands[0]
     assert not re.search(r"Exchange hashpartitioning\(userId[^)]*product[^)]*category[^)]*minute", plan)
+
+
+def test_equal_events_are_combined_only_after_the_shuffle(no_aqe):
+    df = events_df(no_aqe, _rows() + _rows()[:1])
+    for out in (Q.duplicate_event_report(df), Q.deduplicate_events(df)):
+        above, _, below = _plan(out).partition("Exchange")
+        assert "Aggregate" in above and "Aggregate" not in below and "Exchange" not in below
+    assert [r["copies"] for r in Q.duplicate_event_report(df).collect()] == [2]
