@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,76 +47,77 @@ def frequent_product_sets(
     )
 
 
+# Up to this many products, their values are sent whole to every task that follows links.
+_BROADCAST_PRODUCTS = 1_000_000
+_LINKS_PER_PART = 1_000_000
+
+
+def keep_links(links: DataFrame, source: list[str], target: list[str], products: int):
+    """Persist ``links`` laid out so that following them, however often, shuffles none of them.
+
+    A round of following joins the links with a value for each ``source`` and
+    sums them for each ``target``. Returns the links and a function to pass the
+    values through before the join. Where values are few they travel to the
+    links, which lie by target; else both lie by source, and sums are shuffled.
+    """
+    few = products <= _BROADCAST_PRODUCTS
+    parts = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // _LINKS_PER_PART)
+    kept = links.repartition(parts, *(target if few else source)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()  # later plans know how the links lie only once they are there
+    return kept, F.broadcast if few else lambda values: values
+
+
 def product_transition_rank(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     damping: float = 0.85,
     max_iterations: int = 200,
     tolerance: float = 1e-5,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of products in the graph of within-session product moves.
 
     Edge weight u -> v is the number of moves from u to v in any category. A
-    product without out-edges spreads its score evenly over all products.
-    One iteration is a join of the scores with the out-edges and one
-    aggregation per target; the mass of products without out-edges is a
-    single number summed per iteration. Scores are
-    persisted every iteration and checkpointed to the session's checkpoint
-    folder every ``checkpoint_every`` iterations, which cuts the lineage.
+    product without out-edges spreads its score evenly over all products. As
+    jumps do too, that only scales all scores alike, so it is left to the
+    scaling at the end. One iteration is a join of the scores with the edges
+    and one aggregation per target. Scores are checkpointed to the session's
+    checkpoint folder every ``checkpoint_every`` iterations, which cuts the
+    lineage, and compared with those one iteration before.
     Iteration stops once no score moves by more than ``tolerance`` of its
     value; if ``max_iterations`` do not get there, an error is raised rather
     than returning unsettled scores. Columns: product, score (scores sum to 1).
     """
-    from pyspark import StorageLevel
-
     validate_events(events)
-    spark = events.sparkSession
     nodes = events.filter(F.col("product").isNotNull()).select("product").distinct().checkpoint()
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "product string, score double")
-    moves = product_transitions(events, gap_seconds)
-    edges = moves.groupBy("fromProduct", "toProduct").agg(F.sum("transitions").alias("w"))
-    out = edges.groupBy("fromProduct").agg(F.sum("w").alias("out"))
-    edges = (
-        edges.join(out, "fromProduct")
-        .select(F.col("fromProduct").alias("product"), F.col("toProduct").alias("dst"), (F.col("w") / F.col("out")).alias("share"))
-        .checkpoint()
+        return events.sparkSession.createDataFrame([], "product string, score double")
+    moves = product_transitions(events, gap_seconds).groupBy("fromProduct", "toProduct").agg(F.sum("transitions").alias("w")).checkpoint()
+    out = moves.groupBy("fromProduct").agg(F.sum("w").alias("out"))
+    edges = moves.join(out, "fromProduct").select(
+        F.col("fromProduct").alias("product"), F.col("toProduct").alias("target"), (F.col("w") / F.col("out")).alias("share")
     )
-    has_out = edges.select("product").distinct().withColumn("__hasOut", F.lit(True))
-    nodes = nodes.join(has_out, "product", "left").select(
-        "product", F.col("__hasOut").isNull().alias("__sink")
-    ).checkpoint()
-    sinks = nodes.filter("__sink").count()
-    teleport = (1 - damping) / n
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
-    spread = sinks / n  # mass held by products without out-edges, spread evenly
-    for i in range(1, max_iterations + 1):
-        incoming = (
-            ranks.join(edges, "product")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") * F.col("share")).alias("c"))
-            .withColumnRenamed("dst", "product")
-        )
-        new = nodes.join(incoming, "product", "left").select(
-            "product",
-            "__sink",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(spread / n))).alias("score"),
-        )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        # One job per iteration: it materializes the new scores, measures the
-        # largest relative move and sums the mass of the products without out-edges.
-        moved, spread = (
-            new.join(ranks.select("product", F.col("score").alias("__old")), "product")
-            .agg(
-                F.max(F.abs(F.col("score") - F.col("__old")) / F.col("score")),
-                F.coalesce(F.sum(F.when(F.col("__sink"), F.col("score"))), F.lit(0.0)),
+    # The row that links a product with itself hands on its last score.
+    own = nodes.select("product", F.col("product").alias("target"), F.lit(None).cast("double").alias("share"))
+    edges, handed = keep_links(edges.unionByName(own), ["product"], ["target"], n)
+    ranks = nodes.withColumn("score", F.lit(1 / (1 - damping)))
+    for done in range(0, max_iterations, checkpoint_every):
+        for _ in range(min(checkpoint_every, max_iterations - done)):
+            ranks = (
+                edges.join(handed(ranks.select("product", "score")), "product")
+                .groupBy(F.col("target").alias("product"))
+                .agg(
+                    (F.lit(1.0) + F.lit(damping) * F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))).alias("score"),
+                    F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
+                )
             )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
-        if moved is not None and moved < tolerance:
-            return ranks.select("product", "score")
+        ranks = ranks.checkpoint()
+        ratio = F.col("before") / F.col("score")
+        total, before, least, most = ranks.agg(F.sum("score"), F.sum("before"), F.min(ratio), F.max(ratio)).first()
+        moved = max(abs(1 - r * total / before) for r in (least, most))
+        if moved < tolerance:
+            edges.unpersist()
+            return ranks.select("product", (F.col("score") / F.lit(total)).alias("score"))
+    edges.unpersist()
     raise RuntimeError(f"product scores still move by {moved} of their value after {max_iterations} iterations")

@@ -6,8 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.operators import engagement as E
+from clicktrail.operators import graph as G
 from clicktrail.operators import products as P
 from clicktrail.operators import quality as Q
 from clicktrail.operators import sessions as S
@@ -95,3 +97,21 @@ def test_equal_events_are_combined_only_after_the_shuffle(no_aqe):
         above, _, below = _plan(out).partition("Exchange")
         assert "Aggregate" in above and "Aggregate" not in below and "Exchange" not in below
     assert [r["copies"] for r in Q.duplicate_event_report(df).collect()] == [2]
+
+
+def test_following_links_does_not_shuffle_them(spark):
+    links = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 0.5), ("b", "b", 0.5)], "product string, target string, share double")
+    for products in (2, 10**9):
+        kept, handed = G.keep_links(links, ["product"], ["target"], products)
+        values = handed(spark.createDataFrame([("a", 1.0), ("b", 3.0)], "product string, value double"))
+        # The plan of the large case is wanted, so its small table must not be sent whole.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            followed = kept.join(values, "product").groupBy("target").agg(F.sum(F.col("share") * F.col("value")).alias("sum"))
+            plan = _plan(followed).split("InMemoryRelation")[0]
+            assert {tuple(r) for r in followed.collect()} == {("a", 1.5), ("b", 2.5)}
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+            kept.unpersist()
+        above_links = plan[: plan.index("InMemoryTableScan")].split("Join")[1]
+        assert "Exchange" not in above_links
