@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.functions.schema import EVENT_COLUMNS, validate_events
+from clicktrail.operators.graph import keep_links
 from clicktrail.operators.products import session_steps
 from clicktrail.operators.sessions import DEFAULT_GAP_SECONDS
 
@@ -45,13 +46,13 @@ def _best_weights(products: pd.Series, right: pd.Series) -> pd.Series:
 def _solve_chances(links: DataFrame, products: DataFrame, depth: int, tolerance: float, max_rounds: int) -> DataFrame:
     """``products`` (category, product, visits, exit) with ``chance`` = exit + the shares of the next products' chances."""
     own = products.select("category", "product", F.col("product").alias("next"), F.lit(None).cast("double").alias("share"))
-    links = links.unionByName(own).checkpoint()
+    links, handed = keep_links(links.unionByName(own), ["category", "next"], ["category", "product"], products.count())
 
     def follow(state: DataFrame, value: str, name: str) -> DataFrame:
         # The row that links a product with itself hands on what is known of it.
         known = [c for c in state.columns if c not in ("category", "product")]
         return (
-            links.join(state.withColumnRenamed("product", "next"), ["category", "next"])
+            links.join(handed(state.withColumnRenamed("product", "next")), ["category", "next"])
             .groupBy("category", "product")
             .agg(
                 *[F.max(F.when(F.col("share").isNull(), F.col(c))).alias(c) for c in known],
@@ -67,6 +68,7 @@ def _solve_chances(links: DataFrame, products: DataFrame, depth: int, tolerance:
         state = state.checkpoint()
         wrong = state.agg(F.max(F.abs("v0"))).first()[0]
         if wrong is None or wrong <= tolerance:
+            links.unpersist()
             return state.select("category", "product", "visits", "exit", "chance")
         change = [F.col(f"v{i}") - F.col(f"v{i + 1}") for i in range(depth)]
         weights = state.groupBy("category").agg(
@@ -75,6 +77,7 @@ def _solve_chances(links: DataFrame, products: DataFrame, depth: int, tolerance:
         ).select("category", _best_weights("products", "right").alias("weights"))
         better = sum((F.col("weights")[i] * F.col(f"v{i}") for i in range(depth)), F.col("chance"))
         state = state.join(weights, "category").select("category", "product", "visits", "exit", better.alias("chance"))
+    links.unpersist()
     raise RuntimeError(f"purchase chances are still off by {wrong} after {max_rounds} rounds")
 
 
@@ -92,9 +95,9 @@ def purchase_credit(
     the size of the catalogue and its observed steps, not of the events.
     """
     validate_events(events)
-    known = events.select(*EVENT_COLUMNS).dropna(subset=["category", "userId", "eventTime"]).distinct()
+    known = events.select(*EVENT_COLUMNS).dropna(subset=["category", "userId", "eventTime"])
     steps = (
-        session_steps(known, gap_seconds)
+        session_steps(known, gap_seconds, distinct=True)
         .groupBy("category", "fromProduct", "toProduct")
         .agg(F.count("*").alias("n"), F.count_if(F.col("bought") & F.col("toProduct").isNull()).alias("bought"))
         .withColumnRenamed("fromProduct", "product")

@@ -182,13 +182,15 @@ def _distinct_session_rows(events: DataFrame, gap_seconds: int, columns) -> Data
 
 
 def session_steps(
-    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = DEFAULT_GAP_SECONDS
+    events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, slice_seconds: int = DEFAULT_GAP_SECONDS, distinct: bool = False
 ) -> DataFrame:
     """Each product of a session with the next one in it, ordered by (eventTime, product).
 
     ``events`` have a user, category and time. The last product of a session
     has a NULL ``toProduct``; there, ``bought`` tells whether any row of the
     session is a purchase. Rows without a product count for that only.
+    ``distinct`` takes repeated events once; they meet in their slice, so that
+    takes no shuffle of its own.
 
     The order is cut into time slices no longer than the timeout, each of which
     lies in one session. Steps inside a slice come from a window per (pair,
@@ -197,10 +199,12 @@ def session_steps(
     Both read the same shuffled events, and no window holds all rows of a session.
     """
     pair = ["userId", "category"]
+    bought = (F.col("eventType") == "purchase").alias("bought")
     rows = events.select(
-        *pair, time_slice(gap_seconds, "s", slice_seconds).alias("__slice"), "eventTime", "product",
-        (F.col("eventType") == "purchase").alias("bought"),
+        *pair, time_slice(gap_seconds, "s", slice_seconds).alias("__slice"), "eventTime", "product", "eventType" if distinct else bought
     ).repartition(*pair, "__slice")
+    if distinct:
+        rows = rows.distinct().select(*pair, "__slice", "eventTime", "product", bought)
     earlier = Window.partitionBy(*pair, "__slice").orderBy("eventTime", "product").rowsBetween(Window.unboundedPreceding, -1)
     inner = rows.select(
         "category", F.last("product", ignorenulls=True).over(earlier).alias("fromProduct"), F.col("product").alias("toProduct"), "bought"

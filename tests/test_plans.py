@@ -115,3 +115,10 @@ def test_following_links_does_not_shuffle_them(spark):
             kept.unpersist()
         above_links = plan[: plan.index("InMemoryTableScan")].split("Join")[1]
         assert "Exchange" not in above_links
+
+
+def test_purchase_paths_shuffle_events_once(no_aqe):
+    events = events_df(no_aqe, _rows())
+    plan = _plan(P.session_steps(events.dropna(subset=["userId", "category", "eventTime"]), distinct=True))
+    # The events by pair and slice, which a second reader reuses, and the slices by pair.
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning", plan)) == 2
