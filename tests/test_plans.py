@@ -12,6 +12,7 @@ from clicktrail.operators import engagement as E
 from clicktrail.operators import graph as G
 from clicktrail.operators import products as P
 from clicktrail.operators import quality as Q
+from clicktrail.operators import recommendations as R
 from clicktrail.operators import sessions as S
 from clicktrail.operators import users as U
 from tests.conftest import events_df
@@ -122,3 +123,13 @@ def test_purchase_paths_shuffle_events_once(no_aqe):
     plan = _plan(P.session_steps(events.dropna(subset=["userId", "category", "eventTime"]), distinct=True))
     # The events by pair and slice, which a second reader reuses, and the slices by pair.
     assert len(re.findall(r"[+:]- Exchange hashpartitioning", plan)) == 2
+
+
+def test_recommendations_gather_users_in_one_shuffle(no_aqe, tmp_path):
+    finds = R.product_finds(events_df(no_aqe, _rows()))
+    finds.write.parquet(str(tmp_path / "finds"))
+    R.learn_next_products(finds).write.parquet(str(tmp_path / "model"))
+    tables = [no_aqe.read.parquet(str(tmp_path / name)) for name in ("finds", "model")]
+    plan = _plan(R.recommend_products(*tables))
+    assert len(re.findall(r"Exchange hashpartitioning\(userId", plan)) == 1
+    assert "Window" not in plan and "SortMergeJoin" not in plan
